@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from linkgraph.plans.graph import EDGE_TABLES, VERTEX_TABLES, new_workspace
 from linkgraph.plans.persons import PERSON_COLUMNS
 from linkgraph.plans.staging import STAGED_TABLES
-from linkgraph.plans.workspace import Workspace, source_fingerprint
+from linkgraph.plans.workspace import Workspace
+from linkgraph.sources.files import source_fingerprint
 
 _WORKSPACES: dict[tuple, Workspace] = {}
 
