@@ -8,6 +8,8 @@ upsert leaves the previous version in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +48,19 @@ class VersionedTable:
 JOB_ID_COLUMNS = ("cnpj", "cpf", "dt_inicio", "dt_fim")
 
 
-def upsert_by_content_id(target: DataFrame | None, batch: DataFrame, id_columns, key: str = "uuid") -> DataFrame:
+def upsert_by_content_id(target: DataFrame | None, batch: DataFrame, id_columns, key: str = "uuid",
+                         arrival: Sequence[str] = ()) -> DataFrame:
     """Rows of ``batch`` whose content ID is new, added to ``target``.
 
-    Within a batch, rows sharing an ID collapse to one (the smallest by the
-    other columns), so applying a batch twice or in another order gives the
-    same set of IDs; rows with a known ID change nothing.
+    Within a batch, rows sharing an ID collapse to the first to arrive (the
+    smallest by the ``arrival`` columns, then by the other columns), as if the
+    rows were inserted one by one; rows with a known ID change nothing.  A
+    batch applied twice adds nothing the second time.
     """
     keyed = batch.withColumn(key, content_id(batch, list(id_columns)))
-    others = [c for c in keyed.columns if c != key]
-    one = keyed.groupBy(key).agg(F.min(F.struct(*others)).alias("_r")).select(key, "_r.*")
+    others = [c for c in keyed.columns if c != key and c not in arrival]
+    one = keyed.groupBy(key).agg(F.min(F.struct(*arrival, *others)).alias("_r")).select(
+        key, *[F.col(f"_r.{c}").alias(c) for c in others])
     if target is None:
         return one
     return target.unionByName(one.join(target.select(key), key, "left_anti"))
@@ -65,10 +70,11 @@ def upsert_staged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job records merged batch by batch into the staged table by content ID."""
     ws = workspace(spark, source_dir)
     table = VersionedTable(spark, ws.path("upsert_employments"))
-    jobs = read_table(spark, source_dir, "employments")
+    jobs = read_table(spark, source_dir, "employments").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     early = jobs.where(F.col("dt_inicio").isNull() | (F.col("dt_inicio") < F.lit("2010-01-01").cast("timestamp_ntz")))
     for batch in (early, jobs):
-        table.replace(upsert_by_content_id(table.read(), batch, JOB_ID_COLUMNS))
+        table.replace(upsert_by_content_id(table.read(), batch, JOB_ID_COLUMNS, arrival=("_file", "_row")))
     return table.read().select("uuid", "cnpj", "cpf", "dt_inicio", "dt_fim", "vinc_ativo")
 
 

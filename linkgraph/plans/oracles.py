@@ -13,8 +13,15 @@ _HERE = Path(__file__).resolve().parent
 
 
 def sql(name: str) -> str:
-    """The text of ``<name>.sql`` beside this module."""
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    """The text of ``<name>.sql`` beside this module, with ``@other@`` replaced by
+    that file's query as a parenthesised subquery."""
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    for other in available():
+        token = f"@{other}@"
+        if token in text:
+            body = "\n".join(line for line in sql(other).splitlines() if not line.startswith("--"))
+            text = text.replace(token, f"({body})")
+    return text
 
 
 def available() -> list[str]:

@@ -31,7 +31,7 @@ def _cell(v):
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, datetime.date):
-        return v.isoformat()
+        return v.strftime("%Y-%m-%d 00:00:00.000000")
     return str(v)
 
 
