@@ -165,49 +165,78 @@ WEIGHT_SCHEMA = T.StructType([
 ])
 
 
+def _comparable(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Tax rows and latest cards with the compared fields normalised alike."""
+    tax = read_table(spark, source_dir, "tax_registry").select(
+        F.col("num_cpf").alias("tax_id"), normal_name(F.col("nome")).alias("name"),
+        normal_name(F.col("nome_mae")).alias("mother"), F.col("data_nascimento").alias("birth"),
+        normal_name(F.col("nome_municipio")).alias("city"), first_name(F.col("nome")).alias("first"))
+    civil = read_table(spark, source_dir, "civil_registry").where(
+        (F.col("base") == "DETRAN") & F.col("nu_rg").isNotNull())
+    cards = latest_cards(civil).select(
+        "nu_rg", pad_key(F.col("nu_cpf")).alias("tax_id"), normal_name(F.col("no_cidadao")).alias("name"),
+        normal_name(F.col("no_maecidadao")).alias("mother"), F.col("dt_nascimento").alias("birth"),
+        normal_name(F.col("municipio")).alias("city"), first_name(F.col("no_cidadao")).alias("first"))
+    return tax, cards
+
+
+def _present(column):
+    return not_blank(column.cast("string"))
+
+
 def comparison_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agreement patterns of candidate (tax row, latest card) pairs, with their counts.
 
     Candidates share the padded tax ID or the (first name, birth date) block.
     Each field agrees (1), disagrees (0) or is missing on either side (NULL).
     """
-    tax = read_table(spark, source_dir, "tax_registry").select(
-        "num_cpf", normal_name(F.col("nome")).alias("t_nome"), normal_name(F.col("nome_mae")).alias("t_mae"),
-        F.col("data_nascimento").alias("t_nasc"), normal_name(F.col("nome_municipio")).alias("t_city"),
-        first_name(F.col("nome")).alias("t_first"))
-    civil = read_table(spark, source_dir, "civil_registry").where(
-        (F.col("base") == "DETRAN") & F.col("nu_rg").isNotNull())
-    cards = latest_cards(civil).select(
-        "nu_rg", pad_key(F.col("nu_cpf")).alias("c_cpf"), normal_name(F.col("no_cidadao")).alias("c_nome"),
-        normal_name(F.col("no_maecidadao")).alias("c_mae"), F.col("dt_nascimento").alias("c_nasc"),
-        normal_name(F.col("municipio")).alias("c_city"), first_name(F.col("no_cidadao")).alias("c_first"))
-    by_id = tax.join(cards, tax["num_cpf"] == cards["c_cpf"])
-    by_block = tax.where(not_blank(F.col("t_first")) & F.col("t_nasc").isNotNull()).join(
-        cards, (F.col("t_first") == F.col("c_first")) & (F.col("t_nasc") == F.col("c_nasc")))
-    pairs = by_id.unionByName(by_block).dropDuplicates(["num_cpf", "nu_rg", "c_cpf", "c_nome", "c_nasc"])
-
-    def agree(a, b):
-        return F.when(not_blank(F.col(a).cast("string")) & not_blank(F.col(b).cast("string")),
-                      (F.col(a) == F.col(b)).cast("int"))
-    return pairs.select(
-        agree("num_cpf", "c_cpf").alias("tax_id"), agree("t_nome", "c_nome").alias("name"),
-        agree("t_mae", "c_mae").alias("mother"), agree("t_nasc", "c_nasc").alias("birth"),
-        agree("t_city", "c_city").alias("city"),
-    ).groupBy(*MATCH_FIELDS).count()
+    tax, cards = _comparable(spark, source_dir)
+    t = tax.select(*[F.col(c).alias(f"t_{c}") for c in tax.columns])
+    c = cards.select(*[F.col(x).alias(f"c_{x}") for x in cards.columns])
+    by_id = t.join(c, F.col("t_tax_id") == F.col("c_tax_id"))
+    by_block = t.where(_present(F.col("t_first")) & F.col("t_birth").isNotNull()).join(
+        c, (F.col("t_first") == F.col("c_first")) & (F.col("t_birth") == F.col("c_birth")))
+    pairs = by_id.unionByName(by_block).dropDuplicates(["t_tax_id", "c_nu_rg"])
+
+    def agree(f):
+        a, b = F.col(f"t_{f}"), F.col(f"c_{f}")
+        return F.when(_present(a) & _present(b), (a == b).cast("int"))
+    return pairs.select(*[agree(f).alias(f) for f in MATCH_FIELDS]).groupBy(*MATCH_FIELDS).count()
+
+
+def random_agreement(spark: SparkSession, source_dir: str) -> dict[str, float]:
+    """Per field, the chance that a random (tax row, card) pair agrees, both values present.
+
+    Computed exactly from value frequencies: the sum over values of the two
+    sides' shares, one join of per-value counts per field, no pairs formed.
+    """
+    tax, cards = _comparable(spark, source_dir)
+    out = {}
+    for f in MATCH_FIELDS:
+        lt = tax.where(_present(F.col(f))).groupBy(f).agg(F.count(F.lit(1)).alias("a"))
+        rt = cards.where(_present(F.col(f))).groupBy(f).agg(F.count(F.lit(1)).alias("b"))
+        row = lt.join(rt, f).agg(F.sum(F.col("a") * F.col("b")).alias("both")).first()
+        n_l = tax.where(_present(F.col(f))).count()
+        n_r = cards.where(_present(F.col(f))).count()
+        out[f] = (row["both"] or 0) / (n_l * n_r) if n_l and n_r else 0.5
+    return out
 
 
 def _clamp(x: float) -> float:
     return min(max(x, 1e-6), 1 - 1e-6)
 
 
-def fit_match_weights(patterns: list, max_iter: int = 200, tol: float = 1e-10) -> tuple[dict, dict, float, int]:
+def fit_match_weights(patterns: list, u_fixed: dict | None = None, max_iter: int = 200,
+                      tol: float = 1e-10) -> tuple[dict, dict, float, int]:
     """Expectation-maximisation for the two-class agreement model on pattern counts.
 
+    With ``u_fixed`` the non-match agreement rates stay at the given values
+    and only the match agreement rates and the match share are estimated.
     Works on at most 3^5 pattern rows, whatever the number of pairs, so it
     runs on the driver once Spark has counted the patterns.
     """
     m = {f: 0.9 for f in MATCH_FIELDS}
-    u = {f: 0.1 for f in MATCH_FIELDS}
+    u = {f: _clamp(u_fixed[f]) for f in MATCH_FIELDS} if u_fixed else {f: 0.1 for f in MATCH_FIELDS}
     p = 0.1
     it = 0
     for it in range(1, max_iter + 1):
@@ -235,7 +264,7 @@ def fit_match_weights(patterns: list, max_iter: int = 200, tol: float = 1e-10) -
                 su[f][0] += (1 - r) * cnt * g
                 su[f][1] += (1 - r) * cnt
         nm = {f: _clamp(sm[f][0] / sm[f][1]) if sm[f][1] else m[f] for f in MATCH_FIELDS}
-        nu = {f: _clamp(su[f][0] / su[f][1]) if su[f][1] else u[f] for f in MATCH_FIELDS}
+        nu = u if u_fixed else {f: _clamp(su[f][0] / su[f][1]) if su[f][1] else u[f] for f in MATCH_FIELDS}
         np_ = _clamp(wm / total) if total else p
         delta = max([abs(nm[f] - m[f]) for f in MATCH_FIELDS] + [abs(nu[f] - u[f]) for f in MATCH_FIELDS]
                     + [abs(np_ - p)])
@@ -246,9 +275,13 @@ def fit_match_weights(patterns: list, max_iter: int = 200, tol: float = 1e-10) -
 
 
 def match_weight_estimation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-field agreement weights (log2 m/u) estimated without labels."""
+    """Per-field agreement weights (log2 m/u) estimated without labels.
+
+    u comes from random-pair agreement; m and the match share from EM over the
+    agreement patterns of blocked candidate pairs.
+    """
     patterns = [r.asDict() for r in comparison_patterns(spark, source_dir).collect()]
-    m, u, p, it = fit_match_weights(patterns)
+    m, u, p, it = fit_match_weights(patterns, u_fixed=random_agreement(spark, source_dir))
     pairs = sum(r["count"] for r in patterns)
     rows = [(f, m[f], u[f], math.log2(m[f] / u[f]), math.log2((1 - m[f]) / (1 - u[f])), p, pairs, it)
             for f in MATCH_FIELDS]
