@@ -164,6 +164,22 @@ def case_person_links(persons: DataFrame, party_people: DataFrame) -> DataFrame:
     return link_records(persons, natural, CASE_LINK_RULES, "uuid", "pesf_pess_dk")
 
 
+def anchor_edges(sources: DataFrame, anchor: DataFrame, label: str) -> DataFrame:
+    """Edges from every ``sources`` row to the single ``anchor`` vertex.
+
+    The anchor is found by a unique key, so it is one row or none; its ID is
+    read as a scalar (never more than one row reaches the driver) and becomes
+    a literal endpoint, which keeps the plan free of cross joins.  No anchor
+    gives no edges; several give the smallest ID.
+    """
+    first = anchor.select("uuid", "_rid").orderBy("uuid").limit(1).collect()
+    if not first:
+        return _edge(sources.limit(0).withColumn("_b", F.lit(None).cast("string")).withColumn(
+            "_rb", F.lit(None).cast("string")), label, "uuid", "_b", ["_rid", "_rb"])
+    root = sources.withColumn("_b", F.lit(first[0]["uuid"])).withColumn("_rb", F.lit(first[0]["_rid"]))
+    return _edge(root, label, "uuid", "_b", ["_rid", "_rb"])
+
+
 def case_edges(links: DataFrame, parties: DataFrame, cases: DataFrame, offices: DataFrame,
                companies: DataFrame, root_key: str = ROOT_INSTITUTION_KEY) -> dict[str, DataFrame]:
     """Person-party, party-case, case-office and office-root edges."""
@@ -173,10 +189,7 @@ def case_edges(links: DataFrame, parties: DataFrame, cases: DataFrame, offices:
     person_party = _edge(lk.join(pv, "_k"), "PERSONAGEM", "_a", "_b", ["_ra", "_rb"])
     party_case = key_edges(parties, cases, "pers_docu_dk", "docu_dk", "PERSONAGEM")
     case_office = key_edges(cases, offices, "docu_orgi_orga_dk_responsavel", "cd_orgao", "ORGAO_RESPONSAVEL")
-    # The root institution is one company row (its key is unique), found by an
-    # equi-join on the key rather than a cross join.
-    root = companies.where(F.col("num_cnpj") == F.lit(root_key))
-    office_root = key_edges(offices.withColumn("_root", F.lit(root_key)), root, "_root", "num_cnpj", "PARTE_DE")
+    office_root = anchor_edges(offices, companies.where(F.col("num_cnpj") == F.lit(root_key)), "PARTE_DE")
     return {"pessoa_personagem": person_party, "personagem_documento": party_case,
             "documento_orgao": case_office, "orgao_raiz": office_root}
 
