@@ -7,7 +7,7 @@ nested-loop join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -80,7 +80,8 @@ class MergeSpec:
     right_cols: tuple[str, ...] = field(default=())
 
 
-def merge_registries(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFrame:
+def merge_registries(left: DataFrame, right: DataFrame, spec: MergeSpec,
+                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Full merge of two registries by ordered match rules.
 
     Output: one row per matched pair (reason = the rule name), plus every left
@@ -88,7 +89,9 @@ def merge_registries(left: DataFrame, right: DataFrame, spec: MergeSpec) -> Data
     ``right_key`` is in no pair, with the other side and the reason NULL.
     There is no transitive clustering: a row matching two rows gives two rows.
     Both sides should carry ``_rid`` (source-row keys); the output's ``_rid``
-    joins them.
+    joins them.  The pairs feed three branches (the union and both leftover
+    anti-joins); pass ``materialize`` (for example a checkpoint) to compute
+    them once.
     """
     lcols = list(spec.left_cols) or [c for c in left.columns if c != "_rid"]
     rcols = list(spec.right_cols) or [c for c in right.columns if c != "_rid"]
@@ -104,6 +107,8 @@ def merge_registries(left: DataFrame, right: DataFrame, spec: MergeSpec) -> Data
             for rule in spec.rules
         ],
     )
+    if materialize is not None:
+        pairs = materialize(pairs)
     matched_left = pairs.select(F.col(spec.left_key).alias("_k")).where("_k IS NOT NULL").distinct()
     matched_right = pairs.select(F.col(spec.right_key).alias("_k")).where("_k IS NOT NULL").distinct()
     left_only = (

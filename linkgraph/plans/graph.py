@@ -236,11 +236,16 @@ def _staged_builder(name: str) -> Callable[[Workspace], DataFrame]:
     return lambda ws: staged(ws.spark, ws.source_dir, name)
 
 
-def _persons(ws: Workspace) -> DataFrame:
+def _latest_cards(ws: Workspace) -> DataFrame:
     civil = ws.table("staged_civil_registry").where(F.col("nu_rg").isNotNull()).drop("uuid")
+    return latest_cards(civil)
+
+
+def _persons(ws: Workspace) -> DataFrame:
     tax = ws.table("staged_tax_registry").drop("uuid")
     watchlist = read_table(ws.spark, ws.source_dir, "watchlist")
-    return merge_persons(tax, latest_cards(civil), watchlist)
+    return merge_persons(tax, ws.table("latest_cards"), watchlist,
+                         materialize=lambda df: df.checkpoint(eager=True))
 
 
 def _edge_group(group: str, key: str) -> Callable[[Workspace], DataFrame]:
@@ -267,6 +272,7 @@ def graph_builders() -> dict[str, Callable[[Workspace], DataFrame]]:
     b: dict[str, Callable[[Workspace], DataFrame]] = {}
     for name in STAGED:
         b[f"staged_{name}"] = _staged_builder(name)
+    b["latest_cards"] = _latest_cards
     b["pessoa_fisica_base"] = _persons
     b["pessoa_fisica"] = lambda ws: person_vertices(ws.table("pessoa_fisica_base"))
     b["empresa"] = lambda ws: company_vertices(ws.table("staged_companies"))

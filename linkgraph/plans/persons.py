@@ -87,14 +87,15 @@ def latest_cards(civil: DataFrame) -> DataFrame:
     return latest_per_key(civil, ["nu_rg"], "dt_expedicao_carteira")
 
 
-def merge_persons(tax: DataFrame, cards: DataFrame, watchlist: DataFrame) -> DataFrame:
+def merge_persons(tax: DataFrame, cards: DataFrame, watchlist: DataFrame,
+                  materialize=None) -> DataFrame:
     """Merge tax rows with latest cards (see the module docstring).
 
     ``tax`` has the tax columns and ``_rid``; ``cards`` is the output of
     :func:`latest_cards` (civil columns and ``_rid``).  The result has
     :data:`PERSON_COLUMNS` plus ``_rid``.
     """
-    merged = merge_registries(tax.select(*TAX_COLUMNS, "_rid"), card_view(cards), PERSON_MERGE)
+    merged = merge_registries(tax.select(*TAX_COLUMNS, "_rid"), card_view(cards), PERSON_MERGE, materialize)
     merged = merged.withColumn("uuid", content_id(merged, PERSON_ID_COLUMNS))
     flagged = flag_listed(merged, watchlist, "num_cpf", "cpf")
     return flagged.select(*PERSON_COLUMNS, "_rid")
