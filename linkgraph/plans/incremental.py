@@ -98,7 +98,8 @@ def apply_cards(tax: DataFrame, watchlist: DataFrame, cards: DataFrame | None, p
     Only card numbers in the batch and the tax IDs that did or could pair
     with them are recomputed; every other merged row is carried over.
     Source rows are identified by ``_rid``, so re-applying a batch adds
-    nothing.
+    nothing.  Intermediate cards and match pairs are checkpointed, because
+    each feeds several branches of the plan.
     """
     fresh = keep_source_rows(batch, "base", "DETRAN").where(F.col("nu_rg").isNotNull())
     keys = fresh.select("nu_rg").distinct()
@@ -107,14 +108,14 @@ def apply_cards(tax: DataFrame, watchlist: DataFrame, cards: DataFrame | None, p
     if persons is None:
         persons = merge_persons(tax, cards.limit(0), watchlist)
     touched = cards.join(keys, "nu_rg", "left_semi").unionByName(fresh).dropDuplicates(["_rid"])
-    new_for_keys = latest_per_key(touched, ["nu_rg"], "dt_expedicao_carteira")
-    all_cards = cards.join(keys, "nu_rg", "left_anti").unionByName(new_for_keys)
+    new_for_keys = latest_per_key(touched, ["nu_rg"], "dt_expedicao_carteira").checkpoint(eager=True)
+    all_cards = cards.join(keys, "nu_rg", "left_anti").unionByName(new_for_keys).checkpoint(eager=True)
 
     affected = _affected_tax_ids(tax, new_for_keys, persons, keys)
     kept = (persons.join(keys, persons["num_rg"] == keys["nu_rg"], "left_anti")
             .join(affected, "num_cpf", "left_anti"))
     redo_tax = tax.join(affected, "num_cpf", "left_semi")
-    redone = merge_persons(redo_tax, all_cards, watchlist)
+    redone = merge_persons(redo_tax, all_cards, watchlist, materialize=lambda df: df.checkpoint(eager=True))
     in_keys = redone.join(keys, redone["num_rg"] == keys["nu_rg"], "left_semi")
     redone = redone.where(F.col("num_cpf").isNotNull()).unionByName(in_keys.where(F.col("num_cpf").isNull()))
     return all_cards, kept.unionByName(redone)
