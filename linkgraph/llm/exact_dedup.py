@@ -2,7 +2,9 @@
 
 Rows are dealt to ranges of the normalised text at splitters that Spark samples,
 each range is sorted (spilling to disk when it must), and equal texts, now next
-to each other, are compared in full with their neighbours.
+to each other, are compared in full with their neighbours.  Splitters are the
+texts' first characters and, for texts that start alike, a hash of the whole, so
+that the sample stays small however long the texts are.
 
 A text that fills much of a range by itself is cut into pieces by a hash of the
 identifier, so its copies spread over many ranges.  One row per such text, from
@@ -19,6 +21,8 @@ from linkgraph.llm.text import ascii_lower
 
 #: Pieces into which a very frequent text is cut.
 PIECES = 1024
+#: Characters of a text that a splitter holds.
+SPLITTER_CHARS = 32
 
 
 def mark_exact_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id", keep: str = "smallest") -> DataFrame:
@@ -36,15 +40,15 @@ def mark_exact_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id",
     # At most 4 x ranges texts can be this frequent.
     often = max(df.count() // (4 * ranges), 1)
     hot = [r["h"] for r in df.groupBy(F.xxhash64(norm).alias("h")).count().where(F.col("count") > often).collect()]
-    keys = {"_norm": norm}
+    ranged = {"_start": F.left(norm, F.lit(SPLITTER_CHARS)), "_hash": F.xxhash64(norm)}
     if hot:
-        keys["_piece"] = F.when(F.xxhash64(norm).isin(hot), F.pmod(F.xxhash64(id), F.lit(PIECES)))
+        ranged["_piece"] = F.when(F.xxhash64(norm).isin(hot), F.pmod(F.xxhash64(id), F.lit(PIECES)))
 
     pick, first = (F.max, F.desc_nulls_last) if keep == "largest" else (F.min, F.asc_nulls_last)
-    same = Window.partitionBy(*keys).orderBy(first(id))
+    same = Window.partitionBy(*ranged, "_norm").orderBy(first(id))
     whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = (
-        df.withColumns(keys).repartitionByRange(*keys)
+        df.withColumns({"_norm": norm} | ranged).repartitionByRange(*ranged)
         .withColumns({"_first": F.first(id).over(whole), "_n": F.count(F.lit(1)).over(whole),
                       "_row": F.row_number().over(same)})
         .withColumn("text_sha256", F.sha2("_norm", 256)).drop("_norm"))
@@ -61,4 +65,4 @@ def mark_exact_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id",
         "keep_id": keep_id,
         "group_size": F.coalesce("_total", "_n"),
         "kept": (F.col("_row") == 1) & F.col(id).eqNullSafe(keep_id)})
-        .drop("_piece", "_first", "_n", "_row", "_best", "_total"))
+        .drop("_start", "_hash", "_piece", "_first", "_n", "_row", "_best", "_total"))
