@@ -92,7 +92,7 @@ def slot_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
         .withColumn("_all", F.sum("_slots").over(Window.partitionBy())))
     slots = (
         plan.withColumn("_row", F.explode(F.sequence(F.lit(0), F.expr(f"(_slots - 1) div {_SLOTS_A_ROW}"))))
-        .repartition("source_no", "_row")
+        .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "_row")
         .withColumn("_slot", F.explode(F.sequence(
             F.col("_row") * _SLOTS_A_ROW, F.least((F.col("_row") + 1) * _SLOTS_A_ROW, F.col("_slots")) - 1)))
         .withColumn("pass", F.expr("_slot div blocks")).withColumn("_turn", F.expr("_slot % blocks"))
@@ -139,7 +139,7 @@ def mix_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source:
                                                            F.expr(f"(_from + size - 1) div {block_words}"))))
                  .withColumn("_a", F.greatest(F.col("_from") - F.col("block") * block_words, F.lit(0)))
                  .withColumn("_b", F.least(F.col("_from") + F.col("size") - F.col("block") * block_words, F.lit(block_words))))
-    slots = slot_blocks(targets, block_words, seed=seed)
+    slots = scratch.save(slot_blocks(targets, block_words, seed=seed))  # written, so that the join knows its size
     taken = (in_blocks.join(slots, ["source_no", "block"])
              .groupBy("_row").agg(F.sum(F.greatest(F.least("_b", "words") - F.col("_a"), F.lit(0))).alias("taken")))
     return placed.join(taken, "_row", "left").select(
