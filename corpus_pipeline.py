@@ -20,7 +20,7 @@ from linkgraph.sources.tables import table_path
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in a known language, with ``lang`` as identified."""
     model = language_id.fit_languages(docs)
-    return (language_id.identify_languages(docs.withColumn("_text", F.col("text")), model, "_text", tuple(docs.columns))
+    return (language_id.identify_languages(docs, model, keep=tuple(docs.columns))
             .where("lang_accepted").withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 

@@ -128,10 +128,11 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
     """The columns ``keep`` of ``df`` with ``lang_pred``, ``lang_score`` and ``lang_accepted`` of each whole text.
 
     ``lang_pred`` is ``und`` where the text is NULL or has no letter; such rows
-    are not accepted.
+    are not accepted.  Kept columns with the names of added ones are replaced.
     """
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
+    added = {"lang_pred": "string", "lang_score": "double", "lang_accepted": "boolean"}
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,12 +140,12 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
                 part = batch.slice(at, 256)
                 langs, scores, accepted = shared.value.predict(part.column(0).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], pa.array(langs, pa.string()), pa.array(scores), pa.array(accepted)],
-                    names=[*keep, "lang_pred", "lang_score", "lang_accepted"])
+                    [part.column(1), pa.array(langs, pa.string()), pa.array(scores), pa.array(accepted)],
+                    names=["row", *added])
 
-    kinds = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep]
-    return df.select(F.col(text).alias("_text"), *keep).mapInArrow(
-        predicted, ", ".join([*kinds, "lang_pred string", "lang_score double", "lang_accepted boolean"]))
+    rows = df.select(F.col(text).alias("text"), F.struct(*keep, F.lit(0).alias("_")).alias("row"))
+    schema = ", ".join([f"row {rows.schema['row'].dataType.simpleString()}", *(f"{c} {kind}" for c, kind in added.items())])
+    return rows.mapInArrow(predicted, schema).select(*[f"row.`{c}`" for c in keep if c not in added], *added)
 
 
 def hash_fold(id: Column, folds: int) -> Column:

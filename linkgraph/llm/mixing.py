@@ -79,7 +79,8 @@ def slot_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
     source, last_pass = F.col("source_no"), F.col("_passes")
     short = F.lit(block_words) * F.col("blocks") - F.col("source_size")  # missing words of the last block
     plan = (
-        targets.where("source_size > 0").withColumn("_take", F.round("target").cast("long"))
+        # NULL for a source without words, which then gets no slots
+        targets.withColumn("source_size", F.nullif("source_size", F.lit(0))).withColumn("_take", F.round("target").cast("long"))
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
         .withColumn("_passes", F.expr("_take div source_size"))
         .withColumn("_rest", F.expr("_take % source_size"))
