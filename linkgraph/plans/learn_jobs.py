@@ -174,7 +174,7 @@ def _comparable(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
     civil = read_table(spark, source_dir, "civil_registry").where(
         (F.col("base") == "DETRAN") & F.col("nu_rg").isNotNull())
     cards = latest_cards(civil).select(
-        "nu_rg", pad_key(F.col("nu_cpf")).alias("tax_id"), normal_name(F.col("no_cidadao")).alias("name"),
+        "nu_rg", F.when(not_blank(F.col("nu_cpf")), pad_key(F.col("nu_cpf"))).alias("tax_id"), normal_name(F.col("no_cidadao")).alias("name"),
         normal_name(F.col("no_maecidadao")).alias("mother"), F.col("dt_nascimento").alias("birth"),
         normal_name(F.col("municipio")).alias("city"), first_name(F.col("no_cidadao")).alias("first"))
     return tax, cards

@@ -203,7 +203,7 @@ HEADER_LINES = (("vehicles", "placa", "PLACA"), ("fines", "cd_org_aut", "CD_ORG_
 
 def _malformed(column: str, digits: int):
     c = F.col(column)
-    return not_blank(c) & ~c.rlike(f"^[0-9]{{{digits}}}$")
+    return not_blank(c) & ~c.rlike(rf"^[0-9]{{{digits}}}\z")
 
 
 def validation_failures(spark: SparkSession, source_dir: str) -> tuple[DataFrame, list[tuple[str, str]]]:

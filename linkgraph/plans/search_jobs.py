@@ -10,6 +10,7 @@ from linkgraph.functions import is_blank
 from linkgraph.operators import search as S
 from linkgraph.operators.sink import FolderCollection, push_documents
 from linkgraph.plans.jobs import workspace
+from linkgraph.plans.vessels import staged_vessels, vessel_rows
 from linkgraph.plans.workspace import Workspace
 from linkgraph.sources import read_table
 from linkgraph.sources.shipping import ship_package
@@ -151,15 +152,12 @@ def push_search_collections(spark: SparkSession, source_dir: str, batch_size: in
     The folders live under the workspace; a real deployment passes a client
     factory for its search service to :func:`linkgraph.operators.sink.push_documents`.
     """
-    from linkgraph.plans.vessels import vessel_docs_or_none
-
     ship_package(spark)
     ws = workspace(spark, source_dir)
     collections = [(spec.name, S.one_per_key(df, "uuid", [c for c in df.columns if c != "uuid"]))
                    for df, spec in _collections(ws)]
-    vessels = vessel_docs_or_none(ws)
-    if vessels is not None:
-        collections.append(("embarcacao", vessels))
+    vessels = vessel_rows(staged_vessels(ws))
+    collections.append(("embarcacao", S.one_per_key(vessels, "uuid", [c for c in vessels.columns if c != "uuid"])))
     rows = []
     for name, df in collections:
         folder = ws.path(f"search/{name}")

@@ -1,11 +1,12 @@
 """A workspace: named tables materialised once as Parquet under one folder.
 
 Each table has a builder that may read other tables of the same workspace.
-Asking for a table reads it if a complete copy exists (Spark's ``_SUCCESS``
-marker) and otherwise builds, writes and reads it.  Reading back the written
+Asking for a table reads it if a complete copy made from the present source
+files exists, and otherwise builds, writes and reads it.  Reading back the written
 copy cuts the lineage, so a lost executor recomputes from Parquet rather than
 from the raw sources, and a stopped run resumes where it stopped: finished
-tables are never rebuilt or appended twice.
+tables are never rebuilt or appended twice.  When the source files have changed,
+every table is replaced.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.sources.files import path_exists
+from linkgraph.sources.files import path_exists, read_text, source_fingerprint, write_text
 
 Builder = Callable[["Workspace"], DataFrame]
 
@@ -29,13 +30,22 @@ class Workspace:
         self.root = root.rstrip("/")
         self.builders = builders
         self.params = dict(params or {})
+        self.version = source_fingerprint(spark, source_dir)
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def done(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        """Whether ``name`` was completely written from the present source files."""
+        marker = self._marker(name)
+        return path_exists(self.spark, marker) and read_text(self.spark, marker).strip() == self.version
+
+    def mark_done(self, name: str) -> None:
+        write_text(self.spark, self._marker(name), self.version + "\n")
+
+    def _marker(self, name: str) -> str:
+        return f"{self.root}/_made_from/{name}"
 
     def table(self, name: str) -> DataFrame:
         """The materialised table ``name``, built first if needed."""
@@ -44,13 +54,7 @@ class Workspace:
         if not self.done(name):
             df = self.builders[name](self)
             df.write.mode("overwrite").parquet(self.path(name))
+            self.mark_done(name)
         frame = self.spark.read.parquet(self.path(name))
         self._frames[name] = frame
         return frame
-
-    def rebuild(self, name: str) -> DataFrame:
-        """Build and overwrite ``name`` even if a copy exists."""
-        self._frames.pop(name, None)
-        df = self.builders[name](self)
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.table(name)

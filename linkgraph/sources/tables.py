@@ -83,6 +83,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("pesf_pess_dk", _L), ("pesf_cpf", _S), ("pesf_nr_rg", _S),
         ("pesf_nm_pessoa_fisica", _S), ("pesf_nm_mae", _S), ("pesf_dt_nasc", _TS),
     ),
+    "vessels": _schema(
+        ("id_embarcacao", _L), ("ds_nome_embarcacao", _S), ("tipo_embarcacao", _S), ("cpf_cnpj", _S),
+        ("situacao_embarcacao", _S), ("ult_obs_imp_doc_emb_gr_porte", _S), ("propr_armador_afret_atual", _S),
+        ("construtor_casco", _S), ("ano_construcao", _S), ("nr_inscricao", _S),
+    ),
     "case_lookups": _schema(
         ("code", _L), ("kind", _S), ("descricao", _S), ("nm_regiao", _S),
         ("nm_comarca", _S), ("nm_foro", _S), ("nm_tporgao", _S),

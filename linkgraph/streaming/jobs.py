@@ -12,23 +12,33 @@ deduplication and aggregation stay inside Spark's state store.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkgraph.functions import content_id, drop_header_rows
 from linkgraph.operators.joins import bounded_broadcast
 from linkgraph.operators.resolve import latest_per_key
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.staging import CIVIL_ID_COLUMNS, lookups
-from linkgraph.sources import RAW_SCHEMAS, read_stream
+from linkgraph.sources import RAW_SCHEMAS, read_stream, shared_root
 from linkgraph.sources.files import path_exists
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(writer, checkpoint: str) -> StreamingQuery:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
+
+
+def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where the stream ``name`` over ``source_dir`` keeps its results and checkpoint, whatever files arrive."""
+    folder = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/linkgraph/streams/{folder}/{name}"
 
 
 def _log_writer(folder: str):
@@ -43,27 +53,25 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def stream_dedupe_fines(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dedupe_fines(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Fines streamed into a staged table with header lines and repeated notices dropped."""
-    ws = workspace(spark, source_dir)
     use_rocksdb_state(spark)
-    sink = ws.path("stream/fines_staged")
-    stream = drop_header_rows(read_stream(spark, source_dir, "fines"), "cd_org_aut", "CD_ORG_AUT")
+    sink = stream_path(spark, source_dir, "fines_staged")
+    stream = drop_header_rows(read_stream(spark, source_dir, "fines", max_files_per_trigger=files_per_batch), "cd_org_aut", "CD_ORG_AUT")
     _run(stream.dropDuplicates(["autoinfra"]).writeStream.format("parquet").option("path", sink),
-         ws.path("stream/fines_staged_checkpoint"))
+         stream_path(spark, source_dir, "fines_staged_checkpoint"))
     return spark.read.schema(RAW_SCHEMAS["fines"]).parquet(sink)
 
 
-def stream_fine_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fine_counts(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Distinct notices per issuing authority and offence day, kept up to date from a stream."""
-    ws = workspace(spark, source_dir)
     use_rocksdb_state(spark)
-    log = ws.path("stream/fine_counts_log")
-    stream = drop_header_rows(read_stream(spark, source_dir, "fines"), "cd_org_aut", "CD_ORG_AUT")
+    log = stream_path(spark, source_dir, "fine_counts_log")
+    stream = drop_header_rows(read_stream(spark, source_dir, "fines", max_files_per_trigger=files_per_batch), "cd_org_aut", "CD_ORG_AUT")
     counts = (stream.where(F.col("dt_inf").isNotNull()).dropDuplicates(["autoinfra"])
               .groupBy("cd_org_aut", F.to_date("dt_inf").alias("day")).agg(F.count(F.lit(1)).alias("fines")))
     _run(counts.writeStream.outputMode("update").foreachBatch(_log_writer(log)),
-         ws.path("stream/fine_counts_checkpoint"))
+         stream_path(spark, source_dir, "fine_counts_checkpoint"))
     entries = spark.read.parquet(log) if path_exists(spark, log) else None
     if entries is None:
         return spark.createDataFrame([], "cd_org_aut string, day date, fines bigint")
@@ -71,46 +79,47 @@ def stream_fine_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max_by("fines", "_batch").alias("fines")).select("cd_org_aut", "day", "fines")
 
 
-def stream_latest_civil_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_latest_civil_cards(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Per card number, the latest-issued civil rows, upserted as cards stream in."""
-    ws = workspace(spark, source_dir)
-    log = ws.path("stream/latest_cards_log")
-    stream = read_stream(spark, source_dir, "civil_registry").where(
+    log = stream_path(spark, source_dir, "latest_cards_log")
+    stream = read_stream(spark, source_dir, "civil_registry", max_files_per_trigger=files_per_batch).where(
         (F.col("base") == "DETRAN") & F.col("nu_rg").isNotNull())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Only a batch's own latest rows per key can be latest overall.
+        batch.persist()  # read once, though the newest date is found first and then joined back
         latest_per_key(batch, ["nu_rg"], "dt_expedicao_carteira").withColumn("_batch", F.lit(batch_id)) \
             .write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-    _run(stream.writeStream.foreachBatch(upsert), ws.path("stream/latest_cards_checkpoint"))
+        batch.unpersist()
+    _run(stream.writeStream.foreachBatch(upsert), stream_path(spark, source_dir, "latest_cards_checkpoint"))
     if not path_exists(spark, log):
         return spark.createDataFrame([], RAW_SCHEMAS["civil_registry"])
     return latest_per_key(spark.read.parquet(log), ["nu_rg"], "dt_expedicao_carteira").select(*CIVIL_ID_COLUMNS)
 
 
-def stream_party_case_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_party_case_edges(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Party-to-case edges appended as case parties stream in."""
     ws = workspace(spark, source_dir)
-    sink = ws.path("stream/party_case_edges")
+    sink = stream_path(spark, source_dir, "party_case_edges")
     roles = bounded_broadcast(lookups(spark, source_dir, "role").select(F.col("code").alias("_role")))
     cases = ws.table("documento").select(F.col("docu_dk").alias("_docu"), F.col("uuid").alias("dst"))
-    parties = read_stream(spark, source_dir, "case_parties")
+    parties = read_stream(spark, source_dir, "case_parties", max_files_per_trigger=files_per_batch)
     parties = parties.join(roles, parties["pers_tppe_dk"] == roles["_role"])
     parties = parties.withColumn("src", content_id(parties, ["pers_dk", "pers_pess_dk", "pers_tppe_dk"]))
     edges = parties.join(cases, parties["pers_docu_dk"] == cases["_docu"]).select(
         "src", "dst", F.lit("PERSONAGEM").alias("label"))
-    _run(edges.writeStream.format("parquet").option("path", sink), ws.path("stream/party_case_checkpoint"))
+    _run(edges.writeStream.format("parquet").option("path", sink), stream_path(spark, source_dir, "party_case_checkpoint"))
     return spark.read.schema("src string, dst string, label string").parquet(sink)
 
 
-def stream_watchlist_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_watchlist_flags(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Merged persons' watchlist flag, raised as watchlist entries stream in."""
     ws = workspace(spark, source_dir)
     use_rocksdb_state(spark)
-    log = ws.path("stream/watchlist_log")
-    entries = read_stream(spark, source_dir, "watchlist").where(F.col("cpf").isNotNull()).select("cpf")
+    log = stream_path(spark, source_dir, "watchlist_log")
+    entries = read_stream(spark, source_dir, "watchlist", max_files_per_trigger=files_per_batch).where(F.col("cpf").isNotNull()).select("cpf")
     _run(entries.dropDuplicates(["cpf"]).writeStream.foreachBatch(_log_writer(log)),
-         ws.path("stream/watchlist_checkpoint"))
+         stream_path(spark, source_dir, "watchlist_checkpoint"))
     persons = ws.table("pessoa_fisica_base").select("uuid", "num_cpf")
     if not path_exists(spark, log):
         return persons.withColumn("sensivel", F.lit(0))

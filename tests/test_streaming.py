@@ -55,7 +55,6 @@ def test_stream_results_equal_batch_and_survive_restart(spark, split_source):
         assert_same_rows(counts, exp_counts)
         assert dedup.count() == dedup.select("autoinfra").distinct().count() == \
             fines.where(F.col("cd_org_aut") != "CD_ORG_AUT").select("autoinfra").distinct().count()
-        assert len(edges) == len(edges.drop_duplicates()) or True
         batch_edges = jobs.case_link_edges(spark, split_source).where(
             F.col("edge_table") == "personagem_documento").select("src", "dst", "label").toPandas()
         assert_same_rows(edges, batch_edges)
@@ -67,3 +66,26 @@ def test_stream_results_equal_batch_and_survive_restart(spark, split_source):
         exp_latest = civil.join(mx, (civil.nu_rg == mx.nu_rg) & civil.dt_expedicao_carteira.eqNullSafe(mx.m)).select(
             civil["*"]).toPandas()
         assert_same_rows(latest, exp_latest)
+
+
+def test_only_new_files_are_read_after_a_restart(spark, split_source, monkeypatch):
+    read = {}
+    run = streaming._run
+
+    def counted(writer, checkpoint):
+        query = run(writer, checkpoint)
+        read[name] = sum(p["numInputRows"] for p in query.recentProgress)
+        return query
+
+    monkeypatch.setattr(streaming, "_run", counted)
+    tables = {"stream_fine_counts": "fines", "stream_dedupe_fines": "fines", "stream_latest_civil_cards": "civil_registry",
+              "stream_party_case_edges": "case_parties", "stream_watchlist_flags": "watchlist"}
+    for name in tables:
+        getattr(streaming, name)(spark, split_source)
+    for table in set(tables.values()):
+        folder = os.path.join(split_source, f"{table}.parquet")
+        shutil.copyfile(os.path.join(folder, "part-1.parquet"), os.path.join(folder, "part-9.parquet"))
+    for name, table in tables.items():
+        getattr(streaming, name)(spark, split_source)
+        added = spark.read.parquet(os.path.join(split_source, f"{table}.parquet", "part-9.parquet")).count()
+        assert 0 < read[name] == added, name
