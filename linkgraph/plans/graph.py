@@ -140,7 +140,8 @@ def partner_edges(persons: DataFrame, companies: DataFrame, partners: DataFrame)
                       "SOCIO", "p_uuid", "o_uuid", ["s_rid", "p__rid", "o__rid"], props)
     by_company = _edge(with_owned.join(owner, F.col("cnpj_socio") == F.col("c_num_cnpj")),
                        "SOCIO", "c_uuid", "o_uuid", ["s_rid", "c__rid", "o__rid"], props)
-    return {"socio_responsavel": responsible, "socio": by_person.unionByName(by_company)}
+    return {"socio_responsavel": responsible, "socio": by_person.unionByName(by_company),
+            "socio_person": by_person, "socio_company": by_company}
 
 
 def vehicle_fine_edges(persons: DataFrame, companies: DataFrame, vehicles: DataFrame,

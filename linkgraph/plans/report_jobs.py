@@ -271,3 +271,28 @@ def validate_raw_registries(spark: SparkSession, source_dir: str) -> DataFrame:
     counted = wanted.join(quarantined, ["table_name", "check"], "left").select(
         "table_name", "check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
     return reduce(DataFrame.unionByName, dup_parts).unionByName(counted)
+
+
+# ------------------------------------------------------------ interests in office
+
+def office_holder_interests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies in which watchlisted persons had a stake or a job during a term in office.
+
+    One row per person, company and tie (``partner`` or ``job``) with the first and
+    the last instant that an interest shares with a term; ``shared_to`` is NULL if
+    both are still open.  Periods include both ends.
+    """
+    def periods(table, key, start, end, *more):
+        df = read_table(spark, source_dir, table).select(F.col(key).alias("cpf"), *more, F.col(start).alias("a"), F.col(end).alias("b"))
+        return df.where(F.col("cpf").isNotNull() & F.col("a").isNotNull() & (F.col("b").isNull() | (F.col("b") >= F.col("a")))).distinct()
+
+    terms = periods("watchlist", "cpf", "dt_inicio_exercicio", "dt_fim_exercicio").select(
+        "cpf", F.col("a").alias("term_a"), F.col("b").alias("term_b"))
+    interests = (periods("partners", "cpf_socio", "dt_inicio", "dt_fim", "cnpj", F.lit("partner").alias("tie"))
+                 .unionByName(periods("employments", "cpf", "dt_inicio", "dt_fim", "cnpj", F.lit("job").alias("tie")))
+                 .where(F.col("cnpj").isNotNull()))
+    start, end = F.greatest("a", "term_a"), F.least("b", "term_b")  # least() skips an open end
+    return (interests.join(terms, "cpf").where(end.isNull() | (start <= end))
+            .groupBy("cpf", "cnpj", "tie").agg(
+                F.min(start).alias("shared_from"),
+                F.when(F.count_if(end.isNull()) == 0, F.max(end)).alias("shared_to")))

@@ -11,11 +11,13 @@ every table is replaced.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkgraph.sources.files import path_exists, read_text, source_fingerprint, write_text
+from linkgraph.sources.tables import CATALOG_PREFIX
 
 Builder = Callable[["Workspace"], DataFrame]
 
@@ -30,7 +32,9 @@ class Workspace:
         self.root = root.rstrip("/")
         self.builders = builders
         self.params = dict(params or {})
-        self.version = source_fingerprint(spark, source_dir)
+        # Catalog tables may change without a trace, so what is built from them serves one workspace only.
+        in_catalog = source_dir.startswith(CATALOG_PREFIX)
+        self.version = uuid.uuid4().hex if in_catalog else source_fingerprint(spark, source_dir)
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:

@@ -95,6 +95,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: A source that starts so names a catalog database instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -117,8 +121,13 @@ def read_table(
 ) -> DataFrame:
     """Read raw table ``name`` under ``source_dir`` with its declared schema.
 
+    ``source_dir`` is a folder, or ``catalog:`` and the name of a database.
     With ``with_row_id`` the frame gains ``_rid`` (see :func:`row_id`).
     """
+    if source_dir.startswith(CATALOG_PREFIX):
+        df = spark.table(f"{source_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields]
+        return df.select(*columns, *[row_id().alias("_rid")] * with_row_id)
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
     if with_row_id:
         df = df.select("*", row_id().alias("_rid"))
