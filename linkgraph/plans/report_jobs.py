@@ -198,6 +198,8 @@ TAX_ID_COLUMNS = (("tax_registry", "num_cpf"), ("watchlist", "cpf"), ("employmen
                   ("partners", "cpf_socio"), ("companies", "num_cpf_responsavel"))
 COMPANY_ID_COLUMNS = (("companies", "num_cnpj"), ("partners", "cnpj"), ("partners", "cnpj_socio"),
                       ("employments", "cnpj"))
+#: The vessel registry is loaded, and checked, apart from these.
+VALIDATED_TABLES = tuple(t for t in RAW_SCHEMAS if t != "vessels")
 HEADER_LINES = (("vehicles", "placa", "PLACA"), ("fines", "cd_org_aut", "CD_ORG_AUT"))
 
 
@@ -260,7 +262,7 @@ def validate_raw_registries(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantined = spark.read.parquet(ws.path("quarantine")).groupBy("table_name", "check").agg(
         F.count(F.lit(1)).alias("violations"))
     dup_parts = []
-    for table in RAW_SCHEMAS:
+    for table in VALIDATED_TABLES:
         df = read_table(spark, source_dir, table)
         # Rows minus distinct rows, from one grouping over every column.
         copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
