@@ -1,13 +1,16 @@
 """Incremental maintenance: keyed upserts instead of full rebuilds.
 
-Tables are versioned folders ``<root>/v=<n>`` with a ``CURRENT`` pointer.  An
-upsert reads the current version, writes the next one and then moves the
-pointer, so a reader never sees a half-written table and an interrupted
-upsert leaves the previous version in place.
+A table's pointer file ``CURRENT`` names the folders that make it up.  An upsert
+writes new folders first and moves the pointer last, so a reader never sees a
+half-written table and an interrupted upsert leaves the previous state in place.
+Staged rows are kept in buckets by key, and an upsert rewrites only the buckets
+in which a row is new or replaced.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from linkgraph.functions import content_id, fold_upper, keep_source_rows, pad_ke
 from linkgraph.operators.resolve import latest_per_key
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.persons import PERSON_COLUMNS, merge_persons
-from linkgraph.sources import read_table
+from linkgraph.sources import new_run_dir, read_table
 from linkgraph.sources.files import path_exists, read_text, write_text
 
 
@@ -43,39 +46,95 @@ class VersionedTable:
         return self.read()
 
 
+class BucketedTable:
+    """A Parquet table with one row per key, kept in buckets by a hash of the key.
+
+    Of all rows delivered with one key the table holds the smallest by ``order``
+    (NULLs last), so batches can arrive repeatedly and in any sequence.  The
+    number of buckets is fixed when the table is first written; choose it so that
+    a bucket is a few files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, order: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.order = tuple(order)
+        self.buckets = buckets
+
+    def folders(self) -> dict[int, str]:
+        """The folder of each bucket that has rows."""
+        pointer = f"{self.root}/CURRENT"
+        if not path_exists(self.spark, pointer):
+            return {}
+        state = json.loads(read_text(self.spark, pointer))
+        self.buckets = state["buckets"]
+        return {int(bucket): folder for bucket, folder in state["folders"].items()}
+
+    def read(self, schema) -> DataFrame:
+        """The table's rows; ``schema`` also serves a table that is still empty."""
+        return self._read(self.folders().values(), schema)
+
+    def _read(self, folders, schema) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _first(self, df: DataFrame) -> DataFrame:
+        """The smallest row of each key, by a partial aggregate."""
+        ranked = [c for name in self.order for c in (F.col(name).isNull(), F.col(name))]
+        rest = [c for c in df.columns if c not in (self.key, *self.order)]
+        row = F.struct(*[c.alias(f"_{n}") for n, c in enumerate(ranked)], *rest)
+        at = {name: f"_r._{2 * n + 1}" for n, name in enumerate(self.order)}
+        return df.groupBy(self.key).agg(F.min(row).alias("_r")).select(
+            *[F.col(c) if c == self.key else F.col(at.get(c, f"_r.{c}")).alias(c) for c in df.columns])
+
+    def upsert(self, batch: DataFrame) -> int:
+        """Merge a batch into the table; returns how many buckets were rewritten."""
+        held = self.folders()
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        run = uuid.uuid4().hex
+        scratch = f"{self.root}/batches/{run}"
+        self._first(batch).withColumn("_bucket", bucket).write.parquet(scratch)
+        arrived = self.spark.read.parquet(scratch)
+        in_batch = [r["_bucket"] for r in arrived.select("_bucket").distinct().collect()]
+        present = self._read([held[b] for b in in_batch if b in held], batch.schema)
+        now = present.select(self.key, F.struct(*[c for c in batch.columns if c != self.key]).alias("_held"))
+        merged = self._first(present.unionByName(arrived.drop("_bucket")))
+        changed = (merged.select(self.key, F.struct(*[c for c in batch.columns if c != self.key]).alias("_new"))
+                   .join(now, self.key, "left").where(~F.col("_new").eqNullSafe(F.col("_held"))))
+        touched = [r[0] for r in changed.select(bucket).distinct().collect()]
+        if touched:
+            (merged.withColumn("_bucket", bucket).where(F.col("_bucket").isin(touched)).hint("rebalance", "_bucket")
+             .write.partitionBy("_bucket").parquet(f"{self.root}/{run}"))
+            held |= {b: f"{run}/_bucket={b}" for b in touched}
+            write_text(self.spark, f"{self.root}/CURRENT", json.dumps({"buckets": self.buckets, "folders": held}))
+        return len(touched)
+
+
 # ------------------------------------------------------------- staged job rows
 
 JOB_ID_COLUMNS = ("cnpj", "cpf", "dt_inicio", "dt_fim")
+JOB_ORDER = ("vinc_ativo", *JOB_ID_COLUMNS)
 
 
-def upsert_by_content_id(target: DataFrame | None, batch: DataFrame, id_columns, key: str = "uuid",
-                         arrival: Sequence[str] = ()) -> DataFrame:
-    """Rows of ``batch`` whose content ID is new, added to ``target``.
+def job_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    """Staged job records under ``root``, one per content ID."""
+    return BucketedTable(spark, root, "uuid", JOB_ORDER, buckets)
 
-    Within a batch, rows sharing an ID collapse to the first to arrive (the
-    smallest by the ``arrival`` columns, then by the other columns), as if the
-    rows were inserted one by one; rows with a known ID change nothing.  A
-    batch applied twice adds nothing the second time.
-    """
-    keyed = batch.withColumn(key, content_id(batch, list(id_columns)))
-    others = [c for c in keyed.columns if c != key and c not in arrival]
-    one = keyed.groupBy(key).agg(F.min(F.struct(*arrival, *others)).alias("_r")).select(
-        key, *[F.col(f"_r.{c}").alias(c) for c in others])
-    if target is None:
-        return one
-    return target.unionByName(one.join(target.select(key), key, "left_anti"))
+
+def with_job_id(jobs: DataFrame) -> DataFrame:
+    """Job records with their content ID in front."""
+    return jobs.select(content_id(jobs, JOB_ID_COLUMNS).alias("uuid"), *JOB_ID_COLUMNS, "vinc_ativo")
 
 
 def upsert_staged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job records merged batch by batch into the staged table by content ID."""
-    ws = workspace(spark, source_dir)
-    table = VersionedTable(spark, ws.path("upsert_employments"))
-    jobs = read_table(spark, source_dir, "employments").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    table = job_table(spark, new_run_dir(spark, "upsert-employments"))
+    jobs = with_job_id(read_table(spark, source_dir, "employments"))
     early = jobs.where(F.col("dt_inicio").isNull() | (F.col("dt_inicio") < F.lit("2010-01-01").cast("timestamp_ntz")))
     for batch in (early, jobs):
-        table.replace(upsert_by_content_id(table.read(), batch, JOB_ID_COLUMNS, arrival=("_file", "_row")))
-    return table.read().select("uuid", "cnpj", "cpf", "dt_inicio", "dt_fim", "vinc_ativo")
+        table.upsert(batch)
+    return table.read(jobs.schema)
 
 
 # ----------------------------------------------------------- merged persons

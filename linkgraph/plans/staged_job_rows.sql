@@ -1,9 +1,9 @@
--- Staged job records, one per content ID (IDs whose rows disagree are left out: which copy
--- arrives first is a matter of source order, which SQL over the table cannot see).
-WITH k AS (
+-- Staged job records: of all rows that share a content ID, the smallest.
+SELECT uuid, cnpj, cpf, dt_inicio, dt_fim, vinc_ativo
+FROM (
     SELECT sha1(regexp_replace(concat_ws('', cnpj, cpf, strftime(dt_inicio, '%Y-%m-%d %H:%M:%S'),
                 strftime(dt_fim, '%Y-%m-%d %H:%M:%S')), '[^\x00-\x7F]', '', 'g')) AS uuid, *
     FROM employments
 )
-SELECT DISTINCT uuid, cnpj, cpf, dt_inicio, dt_fim, vinc_ativo FROM k
-WHERE uuid IN (SELECT uuid FROM k GROUP BY uuid HAVING count(DISTINCT vinc_ativo) <= 1 AND count(vinc_ativo) IN (0, count(*)))
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY vinc_ativo NULLS LAST, cnpj NULLS LAST, cpf NULLS LAST,
+                           dt_inicio NULLS LAST, dt_fim NULLS LAST) = 1

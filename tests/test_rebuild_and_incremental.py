@@ -35,17 +35,23 @@ def test_incremental_merge_equals_full_merge_and_reapplying_changes_nothing(spar
     assert cards2.count() == cards.count()
 
 
-def test_upsert_is_idempotent_and_order_free(spark, sf001):
-    jobs_df = read_table(spark, sf001, "employments").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    early = jobs_df.where(F.col("dt_inicio") < F.lit("2010-01-01").cast("timestamp_ntz"))
-    late = jobs_df.where(~(F.col("dt_inicio") < F.lit("2010-01-01").cast("timestamp_ntz")) | F.col("dt_inicio").isNull())
-    arrival = ("_file", "_row")
-    def up(target, batch):
-        return incremental.upsert_by_content_id(target, batch, incremental.JOB_ID_COLUMNS, arrival=arrival).checkpoint()
-    ab = up(up(None, early), late)
-    ba = up(up(None, late), early)
-    twice = up(ab, early)
-    assert_same_rows(ab.toPandas(), ba.toPandas())
-    assert_same_rows(twice.toPandas(), ab.toPandas())
-    assert ab.count() == ab.select("uuid").distinct().count()
+def test_upsert_is_idempotent_order_free_and_leaves_other_buckets(spark, sf001):
+    rows = incremental.with_job_id(read_table(spark, sf001, "employments"))
+    in_time = F.coalesce(F.col("dt_inicio") < F.lit("2010-01-01").cast("timestamp_ntz"), F.lit(False))
+    early, late = rows.where(in_time), rows.where(~in_time)
+    tables = [incremental.job_table(spark, tempfile.mkdtemp(prefix="upsert-"), buckets=8) for _ in range(2)]
+    for table, batches in zip(tables, ((early, late), (late, early))):
+        for batch in batches:
+            table.upsert(batch)
+    first, second = (t.read(rows.schema) for t in tables)
+    assert_same_rows(first.toPandas(), second.toPandas())
+    assert first.count() == first.select("uuid").distinct().count() == rows.select("uuid").distinct().count()
+
+    before = tables[0].folders()
+    assert tables[0].upsert(early) == 0 and tables[0].folders() == before
+    # A made-up job that no table holds.
+    new = incremental.with_job_id(rows.limit(1).withColumn("cpf", F.lit("made-up")))
+    assert tables[0].upsert(new) == 1
+    after = tables[0].folders()
+    assert sum(after[b] != before[b] for b in before) == 1
+    assert tables[0].read(rows.schema).count() == first.count() + 1
