@@ -162,12 +162,21 @@ def case_linked_persons(spark: SparkSession, source_dir: str) -> DataFrame:
         "docu_dk", "parties", F.coalesce("linked_persons", F.lit(0)).alias("linked_persons"))
 
 
+def entity_clusters(ws: Workspace) -> DataFrame:
+    """``(record, cluster)`` of all person records, materialised once per workspace."""
+    ws.builders.setdefault("person_clusters", _cluster_records)
+    return ws.table("person_clusters")
+
+
 def person_entity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tax records, ID cards and case persons grouped by all merge and linkage pairs."""
-    ws = workspace(spark, source_dir)
+    return entity_clusters(workspace(spark, source_dir))
+
+
+def _cluster_records(ws: Workspace) -> DataFrame:
     tax = ws.table("staged_tax_registry").select(F.concat(F.lit("tax:"), "num_cpf").alias("id"))
     cards = ws.table("staged_civil_registry").select(F.concat(F.lit("card:"), "nu_rg").alias("id"))
-    people = read_table(spark, source_dir, "party_people").where(F.col("pesf_pess_dk").isNotNull())
+    people = read_table(ws.spark, ws.source_dir, "party_people").where(F.col("pesf_pess_dk").isNotNull())
     parties = people.select(F.concat(F.lit("party:"), F.col("pess_dk").cast("string")).alias("id"))
     records = tax.unionByName(cards).unionByName(parties).where(F.col("id").isNotNull()).distinct()
 
