@@ -8,15 +8,18 @@ so training and scoring scale with the data like any other aggregation.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgraph.functions import not_blank, pad_key, plausible_birth
 from linkgraph.operators.names import first_name, jaccard_candidates, name_grams, normal_name
 from linkgraph.plans.jobs import workspace
-from linkgraph.plans.persons import REASON_BY_ATTRIBUTES, latest_cards
+from linkgraph.plans.persons import REASON_BY_ATTRIBUTES
+from linkgraph.plans.workspace import Workspace
 from linkgraph.sources import read_table
 
 
@@ -156,133 +159,172 @@ def party_kind_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
             .withColumn("natural", F.col("natural_prob") >= 0.5))
 
 
-MATCH_FIELDS = ("tax_id", "name", "mother", "birth", "city")
+MATCH_FIELDS = ("tax_id", "name", "mother_name", "birth_date")
 WEIGHT_SCHEMA = T.StructType([
     T.StructField("field", T.StringType()), T.StructField("m_probability", T.DoubleType()),
-    T.StructField("u_probability", T.DoubleType()), T.StructField("agree_weight", T.DoubleType()),
-    T.StructField("disagree_weight", T.DoubleType()), T.StructField("match_share", T.DoubleType()),
+    T.StructField("u_probability", T.DoubleType()), T.StructField("agreement_weight", T.DoubleType()),
+    T.StructField("disagreement_weight", T.DoubleType()), T.StructField("match_share", T.DoubleType()),
     T.StructField("pairs", T.LongType()), T.StructField("iterations", T.IntegerType()),
 ])
 
 
-def _comparable(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Tax rows and latest cards with the compared fields normalised alike."""
-    tax = read_table(spark, source_dir, "tax_registry").select(
-        F.col("num_cpf").alias("tax_id"), normal_name(F.col("nome")).alias("name"),
-        normal_name(F.col("nome_mae")).alias("mother"), F.col("data_nascimento").alias("birth"),
-        normal_name(F.col("nome_municipio")).alias("city"), first_name(F.col("nome")).alias("first"))
-    civil = read_table(spark, source_dir, "civil_registry").where(
-        (F.col("base") == "DETRAN") & F.col("nu_rg").isNotNull())
-    cards = latest_cards(civil).select(
-        "nu_rg", F.when(not_blank(F.col("nu_cpf")), pad_key(F.col("nu_cpf"))).alias("tax_id"), normal_name(F.col("no_cidadao")).alias("name"),
-        normal_name(F.col("no_maecidadao")).alias("mother"), F.col("dt_nascimento").alias("birth"),
-        normal_name(F.col("municipio")).alias("city"), first_name(F.col("no_cidadao")).alias("first"))
-    return tax, cards
+def _known(column: Column) -> Column:
+    """Text, or NULL where it is blank."""
+    return F.when(not_blank(column), column)
 
 
-def _present(column):
-    return not_blank(column.cast("string"))
+def _comparable_tax(ws: Workspace) -> DataFrame:
+    return read_table(ws.spark, ws.source_dir, "tax_registry").select(
+        "num_cpf", _known(F.col("num_cpf")).alias("tax_id"), _known(normal_name(F.col("nome"))).alias("name"),
+        _known(normal_name(F.col("nome_mae"))).alias("mother_name"),
+        F.when(plausible_birth(F.col("data_nascimento")), F.col("data_nascimento")).alias("birth_date"))
 
 
-def comparison_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Agreement patterns of candidate (tax row, latest card) pairs, with their counts.
+def _comparable_cards(ws: Workspace) -> DataFrame:
+    return ws.table("latest_cards").select(
+        F.col("nu_rg").alias("num_rg"), F.when(not_blank(F.col("nu_cpf")), pad_key(F.col("nu_cpf"))).alias("tax_id"),
+        _known(normal_name(F.col("no_cidadao"))).alias("name"), _known(normal_name(F.col("no_maecidadao"))).alias("mother_name"),
+        F.when(plausible_birth(F.col("dt_nascimento")), F.col("dt_nascimento")).alias("birth_date")).distinct()
 
-    Candidates share the padded tax ID or the (first name, birth date) block.
-    Each field agrees (1), disagrees (0) or is missing on either side (NULL).
+
+def comparable(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Tax rows and latest cards with the compared fields normalised alike.
+
+    Blank text and placeholder birth dates are missing, hence NULL.
     """
-    tax, cards = _comparable(spark, source_dir)
-    t = tax.select(*[F.col(c).alias(f"t_{c}") for c in tax.columns])
-    c = cards.select(*[F.col(x).alias(f"c_{x}") for x in cards.columns])
-    by_id = t.join(c, F.col("t_tax_id") == F.col("c_tax_id"))
-    by_block = t.where(_present(F.col("t_first")) & F.col("t_birth").isNotNull()).join(
-        c, (F.col("t_first") == F.col("c_first")) & (F.col("t_birth") == F.col("c_birth")))
-    pairs = by_id.unionByName(by_block).dropDuplicates(["t_tax_id", "c_nu_rg"])
+    ws.builders.setdefault("comparable_tax", _comparable_tax)
+    ws.builders.setdefault("comparable_cards", _comparable_cards)
+    return ws.table("comparable_tax"), ws.table("comparable_cards")
+
 
-    def agree(f):
-        a, b = F.col(f"t_{f}"), F.col(f"c_{f}")
-        return F.when(_present(a) & _present(b), (a == b).cast("int"))
-    return pairs.select(*[agree(f).alias(f) for f in MATCH_FIELDS]).groupBy(*MATCH_FIELDS).count()
+def _pairs_agreeing(tax: DataFrame, cards: DataFrame, field_sets) -> DataFrame:
+    """Distinct pairs that agree on all fields of at least one set, with each field's agreement.
+
+    A field agrees (true), disagrees (false) or is missing on either side (NULL).
+    """
+    t = tax.select("num_cpf", *[F.col(f).alias(f"t_{f}") for f in MATCH_FIELDS])
+    c = cards.select("num_rg", *[F.col(f).alias(f"c_{f}") for f in MATCH_FIELDS])
+    joined = [t.join(c, [F.col(f"t_{f}") == F.col(f"c_{f}") for f in fields]) for fields in field_sets]
+    return reduce(DataFrame.unionByName, joined).select(
+        "num_cpf", "num_rg", *[(F.col(f"t_{f}") == F.col(f"c_{f}")).alias(f"{f}_agrees") for f in MATCH_FIELDS]).distinct()
 
 
-def random_agreement(spark: SparkSession, source_dir: str) -> dict[str, float]:
+def random_agreement(tax: DataFrame, cards: DataFrame) -> dict[str, float]:
     """Per field, the chance that a random (tax row, card) pair agrees, both values present.
 
     Computed exactly from value frequencies: the sum over values of the two
-    sides' shares, one join of per-value counts per field, no pairs formed.
+    sides' shares, one join of counts per value, no pairs formed.
     """
-    tax, cards = _comparable(spark, source_dir)
-    out = {}
-    for f in MATCH_FIELDS:
-        lt = tax.where(_present(F.col(f))).groupBy(f).agg(F.count(F.lit(1)).alias("a"))
-        rt = cards.where(_present(F.col(f))).groupBy(f).agg(F.count(F.lit(1)).alias("b"))
-        row = lt.join(rt, f).agg(F.sum(F.col("a") * F.col("b")).alias("both")).first()
-        n_l = tax.where(_present(F.col(f))).count()
-        n_r = cards.where(_present(F.col(f))).count()
-        out[f] = (row["both"] or 0) / (n_l * n_r) if n_l and n_r else 0.5
-    return out
-
-
-def _clamp(x: float) -> float:
-    return min(max(x, 1e-6), 1 - 1e-6)
-
-
-def fit_match_weights(patterns: list, u_fixed: dict | None = None, max_iter: int = 200,
-                      tol: float = 1e-10) -> tuple[dict, dict, float, int]:
-    """Expectation-maximisation for the two-class agreement model on pattern counts.
-
-    With ``u_fixed`` the non-match agreement rates stay at the given values
-    and only the match agreement rates and the match share are estimated.
-    Works on at most 3^5 pattern rows, whatever the number of pairs, so it
-    runs on the driver once Spark has counted the patterns.
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in MATCH_FIELDS])
+        return df.select(F.inline(values)).where("value IS NOT NULL").groupBy("field", "value").agg(
+            F.count(F.lit(1)).alias(name))
+
+    totals = counts(tax, "a").join(counts(cards, "b"), ["field", "value"], "full").groupBy("field").agg(
+        F.sum(F.col("a").cast("double") * F.col("b")).alias("both"), F.sum("a").alias("n"), F.sum("b").alias("m"))
+    found = {r["field"]: (r["both"] or 0.0) / (r["n"] * r["m"]) for r in totals.collect() if r["n"] and r["m"]}
+    return {f: found.get(f, 0.5) for f in MATCH_FIELDS}
+
+
+def _clamp(x: float, least: float = 1e-6) -> float:
+    return min(max(x, least), 1 - 1e-6)
+
+
+def fit_match_weights(patterns: list, u: dict[str, float], all_pairs: int, max_iter: int = 500,
+                      tol: float = 1e-10) -> tuple[dict, float, int]:
+    """How often each field agrees in true matches, the share of matches among ``all_pairs``, and the rounds taken.
+
+    Expectation-maximisation over the agreement patterns of candidate pairs;
+    pairs that are no candidates count as non-matches.  Works on at most 3^4
+    pattern rows, whatever the number of pairs, so it runs on the driver once
+    Spark has counted the patterns.
     """
     m = {f: 0.9 for f in MATCH_FIELDS}
-    u = {f: _clamp(u_fixed[f]) for f in MATCH_FIELDS} if u_fixed else {f: 0.1 for f in MATCH_FIELDS}
-    p = 0.1
-    it = 0
-    for it in range(1, max_iter + 1):
-        sm = {f: [0.0, 0.0] for f in MATCH_FIELDS}
-        su = {f: [0.0, 0.0] for f in MATCH_FIELDS}
-        wm = total = 0.0
+    p = sum(r["count"] for r in patterns) / 2 / max(all_pairs, 1)
+    rounds = 0
+    for rounds in range(1, max_iter + 1):
+        matches, agreed, present = 0.0, dict.fromkeys(MATCH_FIELDS, 0.0), dict.fromkeys(MATCH_FIELDS, 0.0)
         for row in patterns:
-            cnt = row["count"]
-            lm, lu = p, 1 - p
-            for f in MATCH_FIELDS:
-                g = row[f]
-                if g is None:
-                    continue
-                lm *= m[f] if g else 1 - m[f]
-                lu *= u[f] if g else 1 - u[f]
-            r = lm / (lm + lu) if lm + lu > 0 else 0.0
-            wm += r * cnt
-            total += cnt
-            for f in MATCH_FIELDS:
-                g = row[f]
-                if g is None:
-                    continue
-                sm[f][0] += r * cnt * g
-                sm[f][1] += r * cnt
-                su[f][0] += (1 - r) * cnt * g
-                su[f][1] += (1 - r) * cnt
-        nm = {f: _clamp(sm[f][0] / sm[f][1]) if sm[f][1] else m[f] for f in MATCH_FIELDS}
-        nu = u if u_fixed else {f: _clamp(su[f][0] / su[f][1]) if su[f][1] else u[f] for f in MATCH_FIELDS}
-        np_ = _clamp(wm / total) if total else p
-        delta = max([abs(nm[f] - m[f]) for f in MATCH_FIELDS] + [abs(nu[f] - u[f]) for f in MATCH_FIELDS]
-                    + [abs(np_ - p)])
-        m, u, p = nm, nu, np_
-        if delta < tol:
+            is_match, is_other = p, 1 - p
+            seen = {f: row[f"{f}_agrees"] for f in MATCH_FIELDS if row[f"{f}_agrees"] is not None}
+            for f, agrees in seen.items():
+                is_match *= m[f] if agrees else 1 - m[f]
+                is_other *= u[f] if agrees else 1 - u[f]
+            weight = row["count"] * is_match / (is_match + is_other) if is_match else 0.0
+            matches += weight
+            for f, agrees in seen.items():
+                agreed[f] += weight * agrees
+                present[f] += weight
+        new = {f: _clamp(agreed[f] / present[f]) if present[f] else m[f] for f in MATCH_FIELDS}
+        moved = max(abs(new[f] - m[f]) for f in MATCH_FIELDS)
+        m, p = new, matches / max(all_pairs, 1)
+        if moved < tol:
             break
-    return m, u, p, it
+    return m, p, rounds
+
+
+def match_weights(ws: Workspace) -> DataFrame:
+    """The weights of :func:`match_weight_estimation`, materialised once per workspace."""
+    ws.builders.setdefault("match_weights", _match_weights)
+    return ws.table("match_weights")
+
+
+def _match_weights(ws: Workspace) -> DataFrame:
+    tax, cards = comparable(ws)
+    # Either the tax ID or two other fields agree in nearly every true match.
+    candidates = _pairs_agreeing(tax, cards, [("tax_id",), ("name", "birth_date"), ("mother_name", "birth_date")])
+    agreements = [f"{f}_agrees" for f in MATCH_FIELDS]
+    patterns = [r.asDict() for r in candidates.groupBy(*agreements).count().collect()]
+    u = {f: _clamp(x, 1e-12) for f, x in random_agreement(tax, cards).items()}
+    m, p, rounds = fit_match_weights(patterns, u, tax.count() * cards.count())
+    pairs = sum(r["count"] for r in patterns)
+    rows = [(f, m[f], u[f], math.log2(m[f] / u[f]), math.log2((1 - m[f]) / (1 - u[f])), p, pairs, rounds) for f in MATCH_FIELDS]
+    return ws.spark.createDataFrame(rows, WEIGHT_SCHEMA)
 
 
 def match_weight_estimation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-field agreement weights (log2 m/u) estimated without labels.
 
-    u comes from random-pair agreement; m and the match share from EM over the
-    agreement patterns of blocked candidate pairs.
+    u comes from the agreement of random pairs; m and the share of matches among
+    all pairs come from expectation-maximisation over the agreement patterns of
+    candidate pairs.
     """
-    patterns = [r.asDict() for r in comparison_patterns(spark, source_dir).collect()]
-    m, u, p, it = fit_match_weights(patterns, u_fixed=random_agreement(spark, source_dir))
-    pairs = sum(r["count"] for r in patterns)
-    rows = [(f, m[f], u[f], math.log2(m[f] / u[f]), math.log2((1 - m[f]) / (1 - u[f])), p, pairs, it)
-            for f in MATCH_FIELDS]
-    return spark.createDataFrame(rows, WEIGHT_SCHEMA)
+    return match_weights(workspace(spark, source_dir))
+
+
+def sufficient_fields(agreement: dict[str, float], disagreement: dict[str, float], least: float) -> list[tuple[str, ...]]:
+    """The smallest sets of fields of which every pair scoring ``least`` or more agrees on at least one set."""
+    found: list[tuple[str, ...]] = []
+    for size in range(len(agreement) + 1):
+        for fields in combinations(agreement, size):
+            best = sum(agreement[f] if f in fields else max(0.0, disagreement[f]) for f in agreement)
+            if best >= least and not any(set(s) <= set(fields) for s in found):
+                found.append(fields)
+    return found
+
+
+def person_match_scores(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of tax row and ID card that are a match with a probability of ``threshold`` or more.
+
+    The weights tell which fields must agree for a pair to get that far; one
+    join for each such set of fields finds every pair without comparing all.
+    """
+    ws = workspace(spark, source_dir)
+    weights = {r["field"]: r for r in match_weights(ws).collect()}
+    p = weights[MATCH_FIELDS[0]]["match_share"]
+    agree = {f: weights[f]["agreement_weight"] for f in MATCH_FIELDS}
+    differ = {f: weights[f]["disagreement_weight"] for f in MATCH_FIELDS}
+    least = math.log2(threshold / (1 - threshold) * (1 - p) / p) if p else math.inf
+    if least <= 0:
+        raise ValueError(f"threshold {threshold} is no higher than the share of matches among all pairs")
+    tax, cards = comparable(ws)
+    field_sets = sufficient_fields(agree, differ, least) or [MATCH_FIELDS]
+    score = sum((F.when(F.col(f"{f}_agrees"), agree[f]).when(~F.col(f"{f}_agrees"), differ[f]).otherwise(0.0)
+                 for f in MATCH_FIELDS), F.lit(0.0))
+    odds = F.pow(F.lit(2.0), F.col("score")) * p
+    merged = ws.table("pessoa_fisica_base").where("num_cpf IS NOT NULL AND num_rg IS NOT NULL").select(
+        "num_cpf", "num_rg", F.lit(True).alias("_merged")).distinct()
+    return (_pairs_agreeing(tax, cards, field_sets).withColumn("score", score).where(F.col("score") >= least)
+            .withColumn("match_probability", odds / (odds + 1 - p))
+            .join(merged, ["num_cpf", "num_rg"], "left")
+            .withColumn("merged", F.coalesce("_merged", F.lit(False))).drop("_merged"))

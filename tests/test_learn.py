@@ -1,8 +1,10 @@
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from linkgraph.functions import not_blank, plausible_birth
+from linkgraph.operators.names import normal_name
 from linkgraph.plans import jobs, learn_jobs
 from linkgraph.plans.persons import REASON_BY_ATTRIBUTES
 from linkgraph.sources import read_table
@@ -66,7 +68,45 @@ def test_classifiers_reach_held_out_accuracy(spark, sf001):
     assert missing.where(~F.col("predicted").isin("M", "F") | (F.col("probability") < 0.5)).count() == 0
 
 
-def test_match_weights_favour_agreement(spark, sf001):
-    w = {r.field: r for r in learn_jobs.match_weight_estimation(spark, sf001).collect()}
+def test_match_scores_find_every_likely_pair(spark, data_dir):
+    src = f"{data_dir}/sf0.001"
+    w = {r.field: r for r in learn_jobs.match_weight_estimation(spark, src).collect()}
     assert set(w) == set(learn_jobs.MATCH_FIELDS)
-    assert w["birth"].agree_weight > 0 and w["name"].agree_weight > 0
+    assert all(r.agreement_weight > 0 > r.disagreement_weight for r in w.values())
+    assert w["tax_id"].m_probability > 0.9
+    tax, cards = (df.toPandas() for df in learn_jobs.comparable(jobs.workspace(spark, src)))
+    share = w["tax_id"].match_share
+    expected = set()
+    for card in cards.itertuples():
+        for row in tax.itertuples():
+            seen, score = [], 0.0
+            for f in learn_jobs.MATCH_FIELDS:
+                a, b = getattr(card, f), getattr(row, f)
+                agrees = None if pd.isna(a) or pd.isna(b) else a == b
+                score += 0 if agrees is None else w[f].agreement_weight if agrees else w[f].disagreement_weight
+                seen.append(agrees)
+            odds = share * 2**score
+            if odds / (odds + 1 - share) >= 0.5:
+                expected.add((row.num_cpf, card.num_rg, *seen))
+    got = learn_jobs.person_match_scores(spark, src).collect()
+    assert expected and sorted(map(str, expected)) == sorted(str(tuple(r)[:6]) for r in got)
+    merged = {(r.num_cpf, r.num_rg) for r in jobs.merge_persons(spark, src).collect()}
+    assert all(r.merged == ((r.num_cpf, r.num_rg) in merged) for r in got)
+
+
+def test_fuzzy_names_match_brute_force(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+
+    def people(df, key, name, born):
+        rows = df.select(key, normal_name(F.col(name)), born).where(F.col(born).isNotNull()).collect()
+        return [(k, {f" {n} "[i:i + 3] for i in range(len(n))}, b) for k, n, b in rows if n]
+
+    parties = people(read_table(spark, src, "party_people").where("pesf_pess_dk IS NOT NULL"),
+                     "pess_dk", "pesf_nm_pessoa_fisica", "pesf_dt_nasc")
+    born = {}
+    for key, grams, day in people(read_table(spark, src, "tax_registry"), "num_cpf", "nome", "data_nascimento"):
+        born.setdefault(day, []).append((key, grams))
+    expected = {(a, b): len(x & y) / len(x | y) for a, x, day in parties for b, y in born.get(day, [])
+                if len(x & y) >= 0.8 * len(x | y)}
+    got = {(r.pess_dk, r.num_cpf): r.similarity for r in learn_jobs.fuzzy_name_candidates(spark, src).collect()}
+    assert expected and got == expected
