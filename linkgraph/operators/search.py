@@ -2,8 +2,8 @@
 
 The index is a postings table ``(collection, field, term, uuid, tf)``:
 tokenised fields are split on runs of whitespace and lower-cased, exact fields
-give their whole value as one term.  Lookup joins query terms to postings and
-keeps the best ``k`` documents per query.
+give their whole value as one term.  Lookup joins query terms to postings, the
+rarest first, and keeps the best ``k`` documents per query.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkgraph.sources.scratch import ScratchTables
+
 PACK_SEPARATOR = "#"
 PACK_ESCAPE = "\\"
 
@@ -113,11 +115,31 @@ def lookup(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Best ``k`` documents per query.
 
     ``queries`` has ``query`` and ``term``; ``index`` has ``term``, ``uuid``,
-    ``tf`` (already restricted to one collection and field).  A document's
-    score is (distinct query terms matched, summed tf), ties broken by ID.
+    ``tf``, one row per term and document of one collection and field.  A
+    document's score is (query terms matched, summed tf), ties broken by ID.
+
+    A document that matches all but ``d - 1`` of a query's terms has one of its
+    ``d`` rarest.  So the search starts from the rarest term alone and takes in
+    the next one only for queries that have not got ``k`` such documents yet;
+    a common surname is searched only where nothing rarer decides.
     """
-    q = queries.select("query", "term").distinct()
-    hits = (q.join(index.select("term", "uuid", "tf"), "term")
-            .groupBy("query", "uuid").agg(F.countDistinct("term").alias("matched"), F.sum("tf").alias("tf_sum")))
-    best = top_k(hits, ["query"], [F.col("matched").desc(), F.col("tf_sum").desc(), F.col("uuid").asc()], k, "uuid")
-    return best.select("query", F.col("rank").cast("int"), "uuid", "matched", "tf_sum")
+    scratch = ScratchTables(index.sparkSession, "lookup")
+    index = index.select("term", "uuid", "tf")
+    asked = queries.select("query", "term").distinct()
+    found = index.join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
+    whole = Window.partitionBy("query")
+    left = scratch.save(asked.join(found, "term").select(
+        "query", "term", F.row_number().over(whole.orderBy("docs", "term")).alias("place"), F.count(F.lit(1)).over(whole).alias("terms")))
+    order = [F.col("matched").desc(), F.col("tf_sum").desc(), F.col("uuid").asc()]
+    results, depth = [], 0
+    while depth == 0 or not left.isEmpty():
+        depth += 1
+        near = left.where(F.col("place") <= depth).join(index, "term").select("query", "uuid").distinct()
+        hits = (near.join(left, "query").join(index, ["term", "uuid"]).groupBy("query", "uuid", "terms")
+                .agg(F.count(F.lit(1)).alias("matched"), F.sum("tf").alias("tf_sum"))
+                .where(F.col("matched") > F.col("terms") - depth))
+        best = scratch.save(top_k(hits, ["query"], order, k, "uuid"))
+        done = best.groupBy("query", "terms").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") == k) | (F.col("terms") <= depth))
+        results.append(best.join(done.select("query"), "query", "left_semi"))
+        left = scratch.save(left.join(done, "query", "left_anti"))
+    return reduce(DataFrame.unionByName, results).select("query", F.col("rank").cast("int"), "uuid", "matched", "tf_sum")

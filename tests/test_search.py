@@ -83,3 +83,20 @@ def test_lookup_matches_brute_force(spark, sf001):
         for i, (uuid, (m, s)) in enumerate(best, 1):
             expected[(q, i)] = (uuid, m, s)
     assert got == expected
+
+
+def test_lookup_widens_from_rare_to_common_terms(spark):
+    """Made-up names: every document has the common term, few have the rare ones."""
+    docs = {f"d{i:03}": ["silva"] + ["ana"] * (i % 7 == 0) + ["zulmira"] * (i in (5, 70)) for i in range(200)}
+    index = spark.createDataFrame([(t, d, 1) for d, terms in docs.items() for t in terms], "term string, uuid string, tf int")
+    asked = {"rare": ["zulmira", "silva"], "mixed": ["zulmira", "ana", "silva"], "common": ["silva"], "unknown": ["xyz"]}
+    queries = spark.createDataFrame([(q, t) for q, terms in asked.items() for t in terms], "query string, term string")
+    got = {}
+    for r in S.lookup(index, queries, k=4).orderBy("query", "rank").collect():
+        got.setdefault(r.query, []).append((r.uuid, r.matched))
+    expected = {}
+    for q, terms in asked.items():
+        score = sorted((-len(set(terms) & set(have)), d) for d, have in docs.items() if set(terms) & set(have))
+        if score:
+            expected[q] = [(d, -n) for n, d in score[:4]]
+    assert got == expected
