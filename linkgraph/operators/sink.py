@@ -10,10 +10,7 @@ upsert by document key, so a retried task cannot add a document twice.
 from __future__ import annotations
 
 import itertools
-import json
-import os
 import time
-import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -48,47 +45,3 @@ def push_documents(df: DataFrame, client_factory: Callable[[], object], *, batch
     """Push every row of ``df`` through clients made by ``client_factory``, then commit once."""
     df.foreachPartition(lambda rows: push_partition(rows, client_factory, batch_size, attempts, pause))
     client_factory().commit()
-
-
-class FolderCollection:
-    """A search-collection stand-in that stores posted batches as JSON-lines files.
-
-    ``post`` writes one file per batch, named by a hash of the batch's keys, so
-    posting the same batch again replaces it (an upsert).  ``commit`` writes a
-    marker.  The folder must be reachable from every executor.
-    """
-
-    def __init__(self, folder: str, key: str = "uuid"):
-        self.folder = folder
-        self.key = key
-
-    def __call__(self) -> "FolderCollection":
-        return self
-
-    def post(self, batch: list[dict]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        keys = "\n".join(sorted(str(d.get(self.key)) for d in batch))
-        name = uuid.uuid5(uuid.NAMESPACE_OID, keys).hex
-        tmp = os.path.join(self.folder, f".{name}.tmp-{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for doc in batch:
-                fh.write(json.dumps(doc, default=str, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(self.folder, f"{name}.jsonl"))
-
-    def commit(self) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        with open(os.path.join(self.folder, "_COMMITTED"), "w", encoding="utf-8") as fh:
-            fh.write("committed\n")
-
-    def committed(self) -> bool:
-        return os.path.exists(os.path.join(self.folder, "_COMMITTED"))
-
-    def documents(self) -> list[dict]:
-        docs = []
-        if not os.path.isdir(self.folder):
-            return docs
-        for name in sorted(os.listdir(self.folder)):
-            if name.endswith(".jsonl"):
-                with open(os.path.join(self.folder, name), encoding="utf-8") as fh:
-                    docs.extend(json.loads(line) for line in fh)
-        return docs

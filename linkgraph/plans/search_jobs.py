@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgraph.functions import is_blank
 from linkgraph.operators import search as S
-from linkgraph.operators.sink import FolderCollection, push_documents
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.vessels import staged_vessels, vessel_rows
 from linkgraph.plans.workspace import Workspace
-from linkgraph.sources import read_table
-from linkgraph.sources.shipping import ship_package
+from linkgraph.sources import new_run_dir, read_table
+from linkgraph.sources.files import path_exists
 
 VEHICLE_COLLECTION = S.CollectionSpec(
     "veiculo", text=("proprietario", "marca_modelo", "cor", "cpfcnpj", "descricao"),
@@ -146,24 +144,21 @@ PUSH_SCHEMA = T.StructType([T.StructField("collection", T.StringType()),
 
 
 def push_search_collections(spark: SparkSession, source_dir: str, batch_size: int = 100_000,
-                            attempts: int = 3, pause: float = 5.0) -> DataFrame:
-    """Push the five collections to folder-backed collections, one commit each.
+                            root: str | None = None) -> DataFrame:
+    """Write the five search collections for bulk loading, with one commit each, and report their sizes.
 
-    The folders live under the workspace; a real deployment passes a client
-    factory for its search service to :func:`linkgraph.operators.sink.push_documents`.
+    A collection is a folder of JSON-lines files of up to ``batch_size`` documents
+    under ``root`` (a fresh shared folder by default), one document per key.
+    Spark retries failed batches and marks the folder once all are there.  To post
+    to a running service instead, see :func:`linkgraph.operators.sink.push_documents`.
     """
-    ship_package(spark)
     ws = workspace(spark, source_dir)
-    collections = [(spec.name, S.one_per_key(df, "uuid", [c for c in df.columns if c != "uuid"]))
-                   for df, spec in _collections(ws)]
-    vessels = vessel_rows(staged_vessels(ws))
-    collections.append(("embarcacao", S.one_per_key(vessels, "uuid", [c for c in vessels.columns if c != "uuid"])))
+    root = root or new_run_dir(spark, "search")
+    collections = [(spec.name, df) for df, spec in _collections(ws)] + [("embarcacao", vessel_rows(staged_vessels(ws)))]
     rows = []
     for name, df in collections:
-        folder = ws.path(f"search/{name}")
-        if folder.startswith("file:"):
-            folder = folder[len("file:"):]
-        client = FolderCollection(folder)
-        push_documents(df, client, batch_size=batch_size, attempts=attempts, pause=pause)
-        rows.append((name, df.count(), client.committed()))
+        one = S.one_per_key(df, "uuid", [c for c in df.columns if c != "uuid"])
+        folder = f"{root}/{name}"
+        one.write.option("maxRecordsPerFile", batch_size).json(folder)
+        rows.append((name, spark.read.schema("uuid string").json(folder).count(), path_exists(spark, f"{folder}/_SUCCESS")))
     return spark.createDataFrame(rows, PUSH_SCHEMA)

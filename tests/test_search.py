@@ -1,11 +1,13 @@
+import json
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkgraph.operators import search as S
-from linkgraph.operators.sink import FolderCollection, PushFailed, push_documents
+from linkgraph.operators.sink import PushFailed, push_documents
 from linkgraph.plans import search_jobs
 from linkgraph.sources.shipping import ship_package
 
@@ -27,6 +29,50 @@ def test_pack_party_info_law_on_cases(spark, sf001):
     assert {r.docu_dk: r.unpacked for r in rows} == docs
 
 
+class FolderCollection:
+    """A client for tests that stores posted batches as JSON-lines files.
+
+    ``post`` writes one file per batch, named by a hash of the batch's keys, so
+    posting the same batch again replaces it (an upsert).  ``commit`` writes a
+    marker.
+    """
+
+    def __init__(self, folder: str, key: str = "uuid"):
+        self.folder = folder
+        self.key = key
+
+    def __call__(self) -> "FolderCollection":
+        return self
+
+    def post(self, batch: list[dict]) -> None:
+        os.makedirs(self.folder, exist_ok=True)
+        keys = "\n".join(sorted(str(d.get(self.key)) for d in batch))
+        name = uuid.uuid5(uuid.NAMESPACE_OID, keys).hex
+        tmp = os.path.join(self.folder, f".{name}.tmp-{uuid.uuid4().hex}")
+        with open(tmp, "w", encoding="utf-8") as fh:
+            for doc in batch:
+                fh.write(json.dumps(doc, default=str, ensure_ascii=False) + "\n")
+        os.replace(tmp, os.path.join(self.folder, f"{name}.jsonl"))
+
+    def commit(self) -> None:
+        os.makedirs(self.folder, exist_ok=True)
+        with open(os.path.join(self.folder, "_COMMITTED"), "w", encoding="utf-8") as fh:
+            fh.write("committed\n")
+
+    def committed(self) -> bool:
+        return os.path.exists(os.path.join(self.folder, "_COMMITTED"))
+
+    def documents(self) -> list[dict]:
+        docs = []
+        if not os.path.isdir(self.folder):
+            return docs
+        for name in sorted(os.listdir(self.folder)):
+            if name.endswith(".jsonl"):
+                with open(os.path.join(self.folder, name), encoding="utf-8") as fh:
+                    docs.extend(json.loads(line) for line in fh)
+        return docs
+
+
 class _Recorder(FolderCollection):
     """Counts batch sizes (written to the folder, so executors can report them)."""
 
@@ -100,3 +146,12 @@ def test_lookup_widens_from_rare_to_common_terms(spark):
         if score:
             expected[q] = [(d, -n) for n, d in score[:4]]
     assert got == expected
+
+
+def test_collections_are_written_whole_whatever_the_batch_size(spark, data_dir):
+    src = f"{data_dir}/sf0.001"
+    people = search_jobs.conform_documents(spark, src).count()
+    for batch_size in (100, 100_000):
+        rows = {r.collection: r for r in search_jobs.push_search_collections(spark, src, batch_size).collect()}
+        assert set(rows) == {"veiculo", "documento", "empresa", "pessoa", "embarcacao"}
+        assert all(r.committed for r in rows.values()) and rows["pessoa"].documents == people
