@@ -85,6 +85,19 @@ def guess_bits(value: str) -> float:
 _guess_bits = lru_cache(maxsize=10_000)(guess_bits)
 
 
+def _reaches_beyond(text: str, start: int, end: int, taken: list[tuple[int, int]], at: int) -> bool:
+    """Whether a part of the value from ``start`` to ``end`` is in none of the spans ``taken[at:]``.
+
+    Punctuation that closes a value without quotes is not counted as a part of it.
+    """
+    if text[end:end + 1] not in ("'", '"'):
+        end = start + len(text[start:end].rstrip(",;.:)]}>"))
+    while at < len(taken) and taken[at][0] <= start < end:
+        start = max(start, taken[at][1])
+        at += 1
+    return start < end
+
+
 def secret_spans(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in a whole text, in characters, by start."""
     text = text or ""
@@ -102,7 +115,7 @@ def secret_spans(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple
             start, end = m.span(1)
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
-            if (at == len(taken) or taken[at][0] >= end) and _guess_bits(text[start:end]) >= least_bits:
+            if _reaches_beyond(text, start, end, taken, at) and _guess_bits(text[start:end]) >= least_bits:
                 found.append((GUESSED, start, end))
     order = (*KINDS, GUESSED)
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))
@@ -111,8 +124,8 @@ def secret_spans(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple
 def find_secrets(df: DataFrame, id: str = "doc_id", text: str = "text", least_bits: float = LEAST_BITS) -> DataFrame:
     """``(id, spans)`` for each row: kind, start and end (exclusive, in characters) of every secret.
 
-    A NULL text counts as empty.  A span of kind ``guess`` never overlaps one of
-    a known format.
+    A NULL text counts as empty.  A span of kind ``guess`` is a whole value; it
+    overlaps those of known formats that cover only a part of the value.
     """
     ship_package(df.sparkSession)
 
