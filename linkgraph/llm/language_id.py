@@ -1,10 +1,12 @@
 """Language identification by nearest centroids.
 
 A text becomes a vector of byte trigrams (letters only, hashed to a fixed width),
-weighted by TF-IDF and scaled to length one.  Each language is represented by
-several centroids, found by clustering a bounded sample of labelled texts, and a
-text takes the language of the nearest centroid by cosine.  A text that is far
-from every centroid is rejected.
+weighted by the logarithm of their count and by IDF and scaled to length one.
+Each language is represented by several centroids, found by clustering a bounded
+sample of labelled texts, and a text takes the language of the nearest centroid
+by cosine.  A text that is far from every centroid is rejected.  How far is learned
+from labelled texts with about as many different trigrams: from how near they are
+to centroids of their own language and to those of the others.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ SAMPLE_ROWS = 3000
 CENTROIDS = 6
 WIDTH_BITS = 12
 UNDETERMINED = "und"
-#: A text is rejected below this cosine to the nearest centroid.  Texts of a few words in a known language stay above.
+#: A text is always rejected below this cosine to the nearest centroid.  Texts of a few words in a known language stay above.
 LEAST_COSINE = 0.06
+#: Least share of a language's texts for a centroid of their own: a few texts with a wrong label get none.
+LEAST_SHARE = 0.03
+#: Labelled texts of about one length that it takes to learn how near texts of that length are.
+BAND_ROWS = 10
 _CHUNK = 1 << 20
 _LETTER = regex.compile(r"\p{L}")
 #: A-Z in lower case, all other ASCII but a-z a space, bytes above ASCII as they are.
@@ -45,6 +51,11 @@ def trigram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def _bands(counts: np.ndarray) -> np.ndarray:
+    """For each row the number of different trigrams, as a power of two rounded down."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -55,17 +66,55 @@ def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
     for _ in range(12):
         nearest = (rows @ centres.T).argmax(axis=1)
         centres = _unit(np.stack([rows[nearest == c].sum(axis=0) for c in np.unique(nearest)]))
-    return centres
+    sizes = np.bincount((rows @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[sizes >= LEAST_SHARE * len(rows)]
+
+
+def _centroids(rows: np.ndarray, langs: np.ndarray, k: int) -> tuple[np.ndarray, list[str]]:
+    """Up to ``k`` centroids of each language, and the language of each."""
+    found, names = [rows[:0]], []
+    for name in sorted(set(langs)):
+        own = rows[langs == name]
+        own = own[np.lexsort(own.T[:8])]  # an order that does not depend on how rows arrive
+        found.append(_cluster(own, k).astype(np.float32))
+        names += [name] * len(found[-1])
+    return np.vstack(found), names
+
+
+def _least_by_band(rows: np.ndarray, langs: np.ndarray, bands: np.ndarray, k: int, least_cosine: float) -> np.ndarray:
+    """The least cosine for each band of text lengths, from centroids fitted on other texts than they are compared with.
+
+    It lies midway between what nearly all texts reach with their own language and
+    what nearly none reaches with the others, which stand for languages unknown.
+    """
+    half = rows.view(np.uint32).sum(axis=1, dtype=np.uint64) % 2 == 0  # equal texts fall into the same half
+    least = np.full(WIDTH_BITS + 1, least_cosine)
+    if half.all() or not half.any():
+        return least
+    known, foreign = np.zeros(len(rows)), np.zeros(len(rows))
+    for part in (half, ~half):
+        centres, names = _centroids(rows[~part], langs[~part], k)
+        near, same = rows[part] @ centres.T, langs[part][:, None] == np.array(names)
+        known[part] = near.max(axis=1)
+        foreign[part] = np.where(same, 0, near).max(axis=1)
+    for band in range(len(least)):
+        own = bands == band
+        if own.sum() >= BAND_ROWS:
+            low, high = np.quantile(known[own], 0.01), np.quantile(foreign[own], 0.95)
+            least[band] = max(least_cosine, min(low, (low + high) / 2))
+        elif band:
+            least[band] = least[band - 1]
+    return least
 
 
 @dataclass
 class LanguageModel:
-    """TF-IDF weights and the centroids of every language."""
+    """Weights of the trigrams, the centroids of every language and the least cosine for each band of text lengths."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    least_cosine: float
+    least_cosine: np.ndarray
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine (0 to 1) and acceptance of each text."""
@@ -74,10 +123,10 @@ class LanguageModel:
         at = np.flatnonzero(lettered)
         if len(at) and self.languages:
             counts = np.stack([trigram_counts(texts[i]) for i in at]).astype(np.float32)
-            near = _unit(counts * self.idf) @ self.centroids.T
+            near = _unit(np.log1p(counts) * self.idf) @ self.centroids.T
             best = near.argmax(axis=1)
             scores[at] = near.max(axis=1).clip(0, 1)
-            accepted[at] = scores[at] >= self.least_cosine
+            accepted[at] = scores[at] >= self.least_cosine[_bands(counts)]
             for i, b in zip(at, best):
                 langs[i] = self.languages[b]
         return langs, scores, accepted
@@ -107,21 +156,15 @@ def fit_languages(labelled: DataFrame, id: str = "doc_id", text: str = "text", l
 
     empty = np.zeros((0, 1 << WIDTH_BITS), dtype=np.float32)
     if not sizes:
-        return LanguageModel(empty.sum(axis=0), empty, [], least_cosine)
+        return LanguageModel(empty.sum(axis=0), empty, [], np.full(WIDTH_BITS + 1, least_cosine))
     limit = F.coalesce(*[F.when(F.col("lang") == name, F.lit(s)) for name, s in share.items()])
     drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < limit * 1_000_003)
     sample = drawn.select("lang", "text").mapInArrow(vectors, "lang string, counts binary").toPandas()
     counts = np.stack([np.frombuffer(c, dtype=np.float32) for c in sample["counts"]]) if len(sample) else empty
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    rows = _unit(counts * idf)
-    model = LanguageModel(idf, empty, [], least_cosine)
-    for name in sorted(set(sample["lang"])):
-        own = rows[(sample["lang"] == name).to_numpy()]
-        own = own[np.lexsort(own.T[:8])]  # an order that does not depend on how rows arrive
-        centres = _cluster(own, centroids)
-        model.centroids = np.vstack([model.centroids, centres.astype(np.float32)])
-        model.languages += [name] * len(centres)
-    return model
+    rows, langs = _unit(np.log1p(counts) * idf), sample["lang"].to_numpy()
+    return LanguageModel(idf, *_centroids(rows, langs, centroids),
+                         _least_by_band(rows, langs, _bands(counts), centroids, least_cosine))
 
 
 def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
