@@ -1,7 +1,7 @@
 """Personal data in texts: fixed formats, and further spans found by weak supervision.
 
-Spans that could be personal (numbers with separators, masked mail addresses) are
-judged by labelers that vote for, against or not at all: the span's exact format,
+Spans that could be personal (numbers with or without separators, identifiers of
+letters and digits, masked mail addresses) are judged by labelers that vote for, against or not at all: the span's exact format,
 a gazetteer of number prefixes and mail hosts, the words before it and its number
 of digits.  Nobody has labelled these spans.  Expectation-maximisation estimates
 from the agreement of the votes how reliable each labeler is and how likely each
@@ -35,8 +35,12 @@ _FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: What may be personal besides: grouped digits without a plus sign, and addresses written out in words.
-_MAYBE = (r"(?<![0-9A-Za-z.+(-])\(?[0-9]{2,5}\)?(?:[\x20.-]{1,2}[0-9]{2,6}){1,5}+(?![0-9A-Za-z])"
+#: What may be personal besides: identifiers of letters and digits (account and passport numbers), digits without a plus
+#: sign, grouped (perhaps after a prefix of one digit) or in one run, and addresses written out in words.
+_MAYBE = (r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}+(?:\x20?[0-9A-Z]{1,3})?+(?![0-9A-Za-z])"
+          r"|(?<![0-9A-Za-z])[A-Z]{1,3}[0-9]{6,9}[A-Z]?(?![0-9A-Za-z])"
+          r"|(?<![0-9A-Za-z.+(])(?<![0-9)]-)(?:[0-9][.-]|[0178]\x20)?\(?[0-9]{2,5}\)?(?:[\x20.-]{1,2}[0-9]{2,6}){1,5}+(?![0-9A-Za-z])"
+          r"|(?<![0-9A-Za-z.+])(?<![0-9)]-)[0-9]{7,19}+(?![0-9A-Za-z]|\.[0-9])"
           r"|\b[a-z0-9._]{2,40}\x20?[\[(](?:at|AT)[\])]\x20?[a-z0-9-]{2,40}\x20?[\[(](?:dot|DOT)[\])]\x20?[a-z]{2,10}\b")
 _CONTEXT_CHARS = 40
 #: Words that announce personal data, and words that announce other numbers.
@@ -62,6 +66,19 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+def _account_check(value: Column) -> Column:
+    """Whether a value has the form and the check digits of an international account number (ISO 7064, modulo 97)."""
+    plain = F.replace(value, F.lit(" "))
+    moved = F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4))
+
+    def add(rest: Column, sign: Column) -> Column:
+        digit = F.ascii(sign) - F.when(sign >= "A", 55).otherwise(48)
+        return (rest * F.when(digit > 9, 100).otherwise(10) + digit) % 97
+
+    return value.rlike("^[A-Z]{2}[0-9]{2}") & F.length(plain).between(15, 34) & (
+        F.aggregate(F.split(moved, ""), F.lit(0), add) == 1)
+
+
 def _found(text: Column, kind: str, pattern: str) -> Column:
     """Each match of ``pattern``, with the length and the end of the text between it and the match before."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -83,12 +100,14 @@ def _votes(before: Column, value: Column) -> dict[str, Column]:
     """Each labeler's vote: 1 for personal, -1 against, 0 without an opinion."""
     n = F.length(_digits(value))
     written_out = value.rlike("(?i)[\\[(]at[\\])]")
+    lettered = value.rlike("^[A-Z]")
     return {
-        "format": F.when(written_out | value.rlike(r"^(?:\([0-9]{3}\)\s?|[0-9]{3}[-.])[0-9]{3}-[0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), 1)
+        "format": F.when(written_out | _account_check(value) | value.rlike(
+            r"^(?:[0-9][-.\x20])?(?:\([0-9]{3}\)\s?|[0-9]{3}[-.])[0-9]{3}-[0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), 1)
         .when(value.rlike(r"^[0-9]+[.\x20][0-9]+$|^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), -1).otherwise(0),
         "gazetteer": F.when(value.rlike(_HOSTS), 1).when(value.rlike(_NO_SUBSCRIBER), -1).otherwise(0),
         "context": F.when(before.rlike(_FOR), 1).when(before.rlike(_AGAINST), -1).otherwise(0),
-        "digits": F.when(written_out, 0).when(n.between(9, 12), 1).when((n < 7) | (n > 15), -1).otherwise(0),
+        "digits": F.when(written_out | lettered, 0).when(n.between(9, 12), 1).when((n < 7) | (n > 15), -1).otherwise(0),
     }
 
 
@@ -98,6 +117,7 @@ def _features(before: Column, value: Column) -> dict[str, Column]:
         "n": F.least(F.length(_digits(value)), F.lit(20)),
         "groups": F.least(F.size(F.split(value, r"[\x20.-]+")), F.lit(6)),
         "mark": F.regexp_extract(value, r"[\x20.\-(]", 0),
+        "letters": F.length(F.regexp_extract(value, "^[A-Z]{0,3}", 0)),
         "said": F.when(before.rlike(_FOR), 1).when(before.rlike(_AGAINST), -1).otherwise(0),
     }
 
