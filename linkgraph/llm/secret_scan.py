@@ -1,14 +1,15 @@
 """Secrets in texts: known formats, and values that would be hard to guess where a credential is named.
 
 The cost of guessing a value is that of its cheapest segmentation into common
-words, dates, repeats, keyboard walks and characters tried one by one.
+words, dates, repeats, keyboard walks and characters tried one by one.  Common
+words are those of passwords, and the most frequent ones of the texts themselves.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from math import log2
 
 import pyarrow as pa
@@ -38,7 +39,12 @@ COMMON_WORDS = (
     "root", "pass", "changeme", "default", "example", "sample", "token", "string", "value", "your", "here", "none", "null",
     "true", "false", "enabled", "disabled", "required", "monday", "friday", "january", "december", "company", "server")
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, COMMON_WORDS))
+#: Most words taken from the texts; they are sent to every task (about 1 MB).
+TEXT_WORDS = 20_000
+#: A word counts as common if so many texts hold it.  What is in fewer may be a secret told in prose.
+LEAST_TEXTS = 3
+_LONGEST = 20
+_WORD = rf"(?<![\p{{L}}\p{{N}}_])\p{{L}}{{3,{_LONGEST}}}+(?![\p{{L}}\p{{N}}_])"
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0\d|1[0-2])\1(?:[0-2]\d|3[01]))?|(?:[0-2]\d|3[01])([-/.]?)(?:0\d|1[0-2])\2(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1{2,}", re.S)
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -54,15 +60,23 @@ def _character_bits(c: str) -> float:
     return log2(10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33 if c.isascii() else 100)
 
 
-def guess_bits(value: str) -> float:
-    """Least number of bits a guesser spends on ``value`` over all its segmentations."""
+def frequent_words(df: DataFrame, text: str = "text", most: int = TEXT_WORDS) -> list[str]:
+    """The words that most texts hold, most frequent first, without the values that stand beside a credential's name."""
+    prose = F.regexp_replace(F.col(text), f"(?i){_CONTEXT.pattern}", " ")
+    words = df.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(prose), F.lit(_WORD), F.lit(0)))).alias("word"))
+    top = words.groupBy("word").count().where(F.col("count") >= LEAST_TEXTS).orderBy(F.desc("count"), "word").limit(most)
+    return [r["word"] for r in top.collect()]
+
+
+def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
+    """Least number of bits a guesser spends on ``value`` over all its segmentations; ``ranks`` are those of common words."""
     low, n = value.lower(), len(value)
     best = [0.0] + [float("inf")] * n
     repeat_end = walk_end = 0
     for i in range(n):
         steps = [(i + 1, _character_bits(value[i]))]
         for end in range(i + 3, min(n, i + _LONGEST) + 1):
-            if rank := _RANKS.get(low[i:end]):
+            if rank := ranks.get(low[i:end]):
                 steps.append((end, log2(rank) + 1 + (value[i:end] != low[i:end])))
         if found := _DATE.match(value, i):
             steps.append((found.end(), log2(120 * (365 if found.end() - i > 4 else 1))))
@@ -82,9 +96,6 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
-_guess_bits = lru_cache(maxsize=10_000)(guess_bits)
-
-
 def _reaches_beyond(text: str, start: int, end: int, taken: list[tuple[int, int]], at: int) -> bool:
     """Whether a part of the value from ``start`` to ``end`` is in none of the spans ``taken[at:]``.
 
@@ -98,8 +109,9 @@ def _reaches_beyond(text: str, start: int, end: int, taken: list[tuple[int, int]
     return start < end
 
 
-def secret_spans(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple[str, int, int]]:
-    """``(kind, start, end)`` of every secret in a whole text, in characters, by start."""
+def secret_spans(text: str | None, least_bits: float = LEAST_BITS,
+                 cost: Callable[[str], float] = guess_bits) -> list[tuple[str, int, int]]:
+    """``(kind, start, end)`` of every secret in a whole text, in characters, by start; ``cost`` is that of guessing a value."""
     text = text or ""
     found = []
     named = ":" in text or "=" in text
@@ -115,7 +127,7 @@ def secret_spans(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple
             start, end = m.span(1)
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
-            if _reaches_beyond(text, start, end, taken, at) and _guess_bits(text[start:end]) >= least_bits:
+            if _reaches_beyond(text, start, end, taken, at) and cost(text[start:end]) >= least_bits:
                 found.append((GUESSED, start, end))
     order = (*KINDS, GUESSED)
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))
@@ -125,14 +137,18 @@ def find_secrets(df: DataFrame, id: str = "doc_id", text: str = "text", least_bi
     """``(id, spans)`` for each row: kind, start and end (exclusive, in characters) of every secret.
 
     A NULL text counts as empty.  A span of kind ``guess`` is a whole value; it
-    overlaps those of known formats that cover only a part of the value.
+    overlaps those of known formats that cover only a part of the value.  The
+    texts are read twice, first for their most frequent words.
     """
     ship_package(df.sparkSession)
+    words = dict.fromkeys([*COMMON_WORDS, *frequent_words(df, text)])
+    ranks = df.sparkSession.sparkContext.broadcast({word: rank for rank, word in enumerate(words, 1)})
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        cost = lru_cache(maxsize=10_000)(partial(guess_bits, ranks=ranks.value))
         for batch in batches:
-            spans = [[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t.as_py(), least_bits)]
+            spans = [[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t.as_py(), least_bits, cost)]
                      for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=[id, "spans"])
 
