@@ -36,8 +36,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix by source weight takes them."""
-    return mixing.repeat_documents(docs)
+    """Documents as often as the mix by source weight takes them; at most one of each source is cut."""
+    return mixing.repeat_documents(docs).withColumn("n_chars", F.least("n_chars", F.length("text").cast("long")))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -148,17 +148,42 @@ def mix_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source:
 
 
 def repeat_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
-                     seed: int = 0, **mix) -> DataFrame:
-    """The rows of ``df`` as often as the mix takes them, whole.
+                     weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+    """The rows of ``df`` as often as it takes for each source to meet its target to within a word.
 
-    A document of which the mix takes 1.3 times its size appears once or, with
-    probability 0.3, twice.  Rows with the same ``id`` share one count.  Rows
+    All of a source's documents appear as often as its words fit into the target
+    as a whole.  What is left is filled with its documents in a scrambled order;
+    the one that reaches the target is cut there, after a whole word.  Rows
     without words cost nothing and stay.  Columns are those of ``df``.
     """
-    shares = (mix_documents(df, id, text, source, seed=seed, **mix).groupBy(F.col(id).alias("_id"))
-              .agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size")))
-    chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("copies"), "_id"), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.when(F.col("_size") == 0, 1).otherwise(F.floor(F.col("_taken") / F.col("_size") + chance)).cast("int")
-    counts = shares.select("_id", copies.alias("_copies")).where("_copies > 0")
-    return (df.join(counts, df[id].eqNullSafe(counts["_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[df[c] for c in df.columns]))
+    scratch = ScratchTables(df.sparkSession, "repeats")
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = scratch.save(df.select(F.col(id).alias("_id"), F.col(source).alias("source"), size.alias("size")))
+    # Where each document starts in its source: sums over about sqrt(n) groups of about sqrt(n) documents.
+    groups = F.lit(math.isqrt(sizes.count()) + 1)
+    targets = source_targets(sizes, weights, max_repeats).select(
+        F.col("source").alias("_source"), F.nullif("source_size", F.lit(0)).alias("_all"),
+        F.round("target").cast("long").alias("_target"))
+    before = Window.partitionBy("source").orderBy("_group")
+    starts = (sizes.groupBy("source", F.pmod(F.xxhash64(F.lit(seed), "_id"), groups).alias("_group"))
+              .agg(F.sum("size").alias("_words")).withColumn("_start", F.sum("_words").over(before) - F.col("_words")))
+    plan = scratch.save(starts.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "_source", "_group", "_start", F.coalesce(F.expr("_target div _all"), F.lit(0)).alias("_passes"),
+        F.coalesce(F.expr("_target % _all"), F.lit(0)).alias("_rest")))
+
+    rows = df.select(F.struct(*df.columns).alias("_doc"), F.col(id).alias("_id"), F.col(text).alias("_text"),
+                     F.col(source).alias("_from"), size.alias("_size"),
+                     F.pmod(F.xxhash64(F.lit(seed), F.col(id)), groups).alias("_at"))
+    in_group = Window.partitionBy("_from", "_at").orderBy("_id", "_size", "_text")
+    left = F.col("_rest") - F.col("_start") - F.col("_in")  # words still missing where the document starts
+    copies = F.when(F.col("_size") == 0, F.array(F.lit(0).cast("long"))).otherwise(F.concat(
+        F.array_repeat("_size", F.col("_passes").cast("int")),
+        F.when(left > 0, F.array(F.least(left, "_size"))).otherwise(F.array().cast("array<bigint>"))))
+    # Each piece holds one word and the space before it.
+    pieces = F.split("_text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    shown = F.when(F.col("_take") < F.col("_size"), F.array_join(F.slice(pieces, F.lit(1), F.col("_take").cast("int")), "")).otherwise(
+        F.col("_text"))
+    return (rows.withColumn("_in", F.sum("_size").over(in_group) - F.col("_size"))
+            .join(bounded_broadcast(plan), F.col("_from").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_group")))
+            .withColumn("_take", F.explode(copies))
+            .select(*[shown.alias(c) if c == text else F.col("_doc")[c].alias(c) for c in df.columns]))

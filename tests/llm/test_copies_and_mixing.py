@@ -131,6 +131,19 @@ def test_documents_repeat_as_the_mix_takes_them(spark):
     assert abs(sum(copies.values()) - 400) < 40
 
 
+def test_repeated_documents_meet_the_targets_despite_a_very_long_one(spark):
+    rows = [(n, " some  words\there" * (n % 7), "abc"[n % 3]) for n in range(300)]
+    rows += [(300, "long " * 9000, "b"), (301, "long " * 5000, None), (None, "no number", "a"), (302, "three more words", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    repeated = mixing.repeat_documents(df).toPandas()
+    sizes = {s: sum(len(r[1].split()) for r in rows if r[2] == s) for s in ("a", "b", "c", None)}
+    for source, target in _targets(sizes).items():
+        own = repeated[repeated.source.isna() if source is None else repeated.source == source]
+        assert abs(own.text.str.split().str.len().sum() - target) <= 1
+    texts = {r[0]: r[1] for r in rows if r[0] is not None}
+    assert all(texts[i].startswith(t) for i, t in zip(repeated.doc_id, repeated.text) if i == i)
+
+
 def test_nearest_lattice_points():
     points = np.random.default_rng(0).normal(size=(300, 8)) * 2
     near = vector_dedup.nearest_e8(points)
