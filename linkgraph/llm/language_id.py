@@ -100,7 +100,7 @@ def _least_by_band(rows: np.ndarray, langs: np.ndarray, bands: np.ndarray, k: in
     for band in range(len(least)):
         own = bands == band
         if own.sum() >= BAND_ROWS:
-            low, high = np.quantile(known[own], 0.01), np.quantile(foreign[own], 0.95)
+            low, high = np.quantile(known[own], 0.002), np.quantile(foreign[own], 0.95)
             least[band] = max(least_cosine, min(low, (low + high) / 2))
         elif band:
             least[band] = least[band - 1]
