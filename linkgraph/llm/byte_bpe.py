@@ -29,7 +29,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 REMEMBERED, REMEMBERED_CHARS = 400_000, 64
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """A printable character for each byte: itself where Latin-1 prints it, else one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -47,7 +47,7 @@ def read_ranks(path: str) -> list[bytes]:
 
 def sentencepiece_model(tokens: list[bytes]) -> bytes:
     """A serialised sentencepiece model whose piece ``i + 1`` is token ``i``."""
-    letters = _byte_characters()
+    letters = byte_characters()
     model = proto.ModelProto()
     model.trainer_spec.model_type = proto.TrainerSpec.BPE
     model.trainer_spec.unk_id = 0
@@ -71,7 +71,7 @@ class ByteBPE:
     def __post_init__(self):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         self._whole = {token: np.array([rank], dtype="<u4").tobytes() for rank, token in enumerate(self.tokens)}
-        self._letters = dict(enumerate(_byte_characters()))
+        self._letters = dict(enumerate(byte_characters()))
         self._split = regex.compile(SPLIT)
         self._known: dict[str, bytes] = {}
 

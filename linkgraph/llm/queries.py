@@ -14,15 +14,19 @@ from linkgraph.llm import (
     mixing,
     personal_data,
     quality,
+    quality_rules,
     secret_scan,
     simhash,
+    token_alignment,
     toxicity,
     vector_dedup,
+    whitening,
 )
 from linkgraph.llm.spans import digest_columns
+from linkgraph.sources.scratch import ScratchTables
 from linkgraph.sources.tables import table_path
 
-RANKS = "byte_bpe_multi_50k.tiktoken"
+RANKS, BPE_JSON, PIECES = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -98,3 +102,30 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def vector_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vector_dedup.vector_groups(_read(spark, source_dir, "embeddings"))
+
+
+def document_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how common those matches are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = token_alignment.TokenizerPair.read(os.path.join(folder, BPE_JSON), os.path.join(folder, PIECES))
+    return token_alignment.score_alignments(_read(spark, source_dir, "documents"), tokenizers)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the axes of largest variance, a row for each, scaled to variance one."""
+    vectors = _read(spark, source_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    whitened = ScratchTables(spark, "whitening").save(whitening.whiten(vectors, model))
+    error = whitening.identity_error(whitened, len(model.explained))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id", (F.col("_at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, F.col("_at")).alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
+def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the quality rules measured in every document, the rules that failed, and the verdict of two policies."""
+    ledger = ScratchTables(spark, "rules").save(quality_rules.rule_ledger(_read(spark, source_dir, "documents")))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("prose-1").alias("kept"), "failed")
