@@ -116,3 +116,21 @@ def simhash_groups(df: DataFrame, id: str = "doc_id", text: str = "text", shingl
     named = classes.join(smallest, "component").select("fp", "component_id")
     return rows.join(named, "fp").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(df: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 3,
+                     most_bits: int = MOST_BITS) -> DataFrame:
+    """The rows of ``df`` less all but one of each group linked by close fingerprints.
+
+    The row with the smallest non-NULL ``id`` stays.  Rows are told apart by a
+    number of their own, so a NULL ``id`` counts as any other row and of rows that
+    share an ``id`` and a group just one stays.
+    """
+    scratch = ScratchTables(df.sparkSession, "near-copies")
+    rows = scratch.save(df.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash_groups(rows, "_row", text, shingle_words, most_bits).select("_row", "component_id")
+    sizes = groups.groupBy("component_id").count().where("count > 1")
+    copies = scratch.save(groups.join(sizes, "component_id").join(rows.select("_row", F.col(id).alias("_id")), "_row"))
+    stays = copies.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_row"))
+    dropped = copies.select("_row").join(stays, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(*df.columns)

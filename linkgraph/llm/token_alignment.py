@@ -39,7 +39,7 @@ from linkgraph.sources.shipping import ship_package
 #: Pairs of token ids whose counts are broadcast, at most.
 FREQUENT_PAIRS = 200_000
 #: Characters of the texts that are put together at once (a longer text goes alone), and of the words that a task remembers.
-_BATCH_CHARS, _REMEMBERED_CHARS = 1 << 20, 1 << 23
+_BATCH_CHARS, _REMEMBERED_CHARS = 1 << 20, 1 << 21
 #: Where a text is cut into words: before a space that follows something else than white space.
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 

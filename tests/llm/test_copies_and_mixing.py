@@ -64,6 +64,18 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert len(set(first.values())) < len(texts) - 50
 
 
+def test_one_row_of_each_group_stays_whatever_its_identifier(spark):
+    word = lambda n: " ".join(f"{n}w{i}" for i in range(200))
+    rows = [(None, word(1)), (None, word(2)), (5, word(3)), (5, word(3)), (5, word(4)), (7, word(3)), (None, word(3)), (None, None),
+            (9, ""), (None, word(5)), (None, word(5))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("an extra column"))
+    left = simhash.drop_near_copies(df)
+    assert left.columns == df.columns
+    assert sorted((r["doc_id"] or 0, (r["text"] or "")[:3]) for r in left.collect()) == [
+        (0, "1w0"), (0, "2w0"), (0, "5w0"), (5, "3w0"), (5, "4w0"), (9, "")]
+    assert simhash.drop_near_copies(df.limit(0)).count() == 0
+
+
 def test_index_positions_cover_every_choice_of_five():
     from itertools import combinations
     assert len(simhash.INDEXED_POSITIONS) == 14
