@@ -30,9 +30,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The first document of each group linked by close fingerprints."""
-    groups = simhash.simhash_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group linked by close fingerprints: that with the smallest ``doc_id``, if any has one."""
+    return simhash.drop_near_copies(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
