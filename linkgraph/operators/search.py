@@ -2,8 +2,8 @@
 
 The index is a postings table ``(collection, field, term, uuid, tf)``:
 tokenised fields are split on runs of whitespace and lower-cased, exact fields
-give their whole value as one term.  Lookup joins query terms to postings, the
-rarest first, and keeps the best ``k`` documents per query.
+give their whole value as one term.  Lookup finds the best ``k`` documents per query in
+lists made beforehand for every set of terms that occurs together.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from linkgraph.sources.scratch import ScratchTables
 
 PACK_SEPARATOR = "#"
 PACK_ESCAPE = "\\"
+#: Terms of a query or document up to which every choice of them is looked up at once.
+MOST_TERMS = 8
 
 
 def pack_multivalued(values: Column) -> Column:
@@ -111,13 +113,68 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
     return local.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
 
 
-def lookup(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def _choices(items: Column) -> Column:
+    """Every non-empty choice of an array's elements, each in the array's order."""
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(items)).cast("int") - 1)
+    return F.transform(masks, lambda mask: F.filter(items, lambda _, i: F.getbit(mask, i) == 1))
+
+
+def _best_first() -> list[Column]:
+    return [F.col("matched").desc(), F.col("tf_sum").desc(), F.col("uuid").asc()]
+
+
+def top_lists(index: DataFrame, k: int) -> DataFrame:
+    """``(terms, matched, tf_sum, uuid)``: the ``k`` best documents that hold all of ``terms``, for each set of terms.
+
+    Covers documents of up to ``MOST_TERMS`` terms.  Spark drops what cannot be
+    among the first ``k`` before the shuffle, so a common term makes no large group.
+    """
+    docs = index.groupBy("uuid").agg(F.array_sort(F.collect_list(F.struct("term", "tf"))).alias("_held"))
+    sets = (docs.where(F.size("_held") <= MOST_TERMS).select("uuid", F.explode(_choices(F.col("_held"))).alias("_set"))
+            .select("uuid", F.col("_set.term").alias("terms"), F.size("_set").cast("long").alias("matched"),
+                    F.aggregate("_set.tf", F.lit(0).cast("long"), lambda total, tf: total + tf).alias("tf_sum")))
+    order = Window.partitionBy("terms").orderBy(F.col("tf_sum").desc(), F.col("uuid").asc())
+    return sets.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).select(
+        "terms", "matched", "tf_sum", "uuid")
+
+
+def lookup(index: DataFrame, queries: DataFrame, k: int = 10, lists: DataFrame | None = None) -> DataFrame:
     """Best ``k`` documents per query.
 
     ``queries`` has ``query`` and ``term``; ``index`` has ``term``, ``uuid``,
     ``tf``, one row per term and document of one collection and field.  A
     document's score is (query terms matched, summed tf), ties broken by ID.
 
+    ``lists`` are the index's :func:`top_lists` for ``k`` or more documents; pass
+    the written ones to use them again.  If a document is missing from the list of
+    the terms that it shares with a query, ``k`` others score higher.  So each
+    query reads at most ``k`` rows for each choice of its terms, however common they
+    are.  Documents with more than ``MOST_TERMS`` terms are searched term by term,
+    and longer queries from their rarest terms on.
+    """
+    if lists is None:
+        lists = top_lists(index, k)
+    asked = queries.select("query", "term").where("term IS NOT NULL").distinct()
+    terms = asked.groupBy("query").agg(F.array_sort(F.collect_list("term")).alias("_terms"))
+    listed = (terms.where(F.size("_terms") <= MOST_TERMS).select("query", F.explode(_choices(F.col("_terms"))).alias("terms"))
+              .join(lists, "terms").select("query", "uuid", "matched", "tf_sum"))
+    long_docs = index.groupBy("uuid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > MOST_TERMS)
+    searched = (index.join(long_docs, "uuid", "left_semi").join(asked, "term").groupBy("query", "uuid")
+                .agg(F.count(F.lit(1)).alias("matched"), F.sum("tf").alias("tf_sum")))
+    found = listed.unionByName(searched).groupBy("query", "uuid").agg(F.max(F.struct("matched", "tf_sum")).alias("_s")).select(
+        "query", "uuid", "_s.*")
+    best = top_k(found, ["query"], _best_first(), k, "uuid").select(
+        "query", F.col("rank").cast("int"), "uuid", "matched", "tf_sum")
+    long_queries = terms.where(F.size("_terms") > MOST_TERMS)
+    if long_queries.isEmpty():
+        return best
+    rest = _lookup_from_rarest(index, asked.join(long_queries, "query", "left_semi"), k)
+    return best.join(long_queries, "query", "left_anti").unionByName(rest)
+
+
+def _lookup_from_rarest(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """As :func:`lookup`, for queries of any length.
+
     A document that matches all but ``d - 1`` of a query's terms has one of its
     ``d`` rarest.  So the search starts from the rarest term alone and takes in
     the next one only for queries that have not got ``k`` such documents yet;
@@ -130,7 +187,7 @@ def lookup(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     whole = Window.partitionBy("query")
     left = scratch.save(asked.join(found, "term").select(
         "query", "term", F.row_number().over(whole.orderBy("docs", "term")).alias("place"), F.count(F.lit(1)).over(whole).alias("terms")))
-    order = [F.col("matched").desc(), F.col("tf_sum").desc(), F.col("uuid").asc()]
+    order = _best_first()
     results, depth = [], 0
     while depth == 0 or not left.isEmpty():
         depth += 1

@@ -52,10 +52,9 @@ def case_docs(ws: Workspace) -> DataFrame:
 
 
 def company_docs(ws: Workspace) -> DataFrame:
-    c = ws.table("empresa")
-    full = ws.table("staged_companies").select("num_cnpj", "nome")
+    companies = ws.table("staged_companies")
     tax = ws.table("staged_tax_registry").select(F.col("num_cpf").alias("_cpf"), F.col("nome").alias("responsavel"))
-    return (c.join(full, "num_cnpj").join(tax, F.col("num_cpf_responsavel") == F.col("_cpf"))
+    return (companies.join(tax, F.col("num_cpf_responsavel") == F.col("_cpf"))
             .select("uuid", "nome_fantasia", F.col("nome").alias("razao_social"), "responsavel",
                     F.col("num_cnpj").alias("cnpj"), F.col("num_cpf_responsavel").alias("cpf_responsavel"),
                     F.col("nome_municipio").alias("municipio"), F.col("sigla_uf").alias("uf"),
@@ -135,7 +134,9 @@ def lookup_documents(spark: SparkSession, source_dir: str, k: int = 10) -> DataF
         F.col("nome").isNotNull() & (F.trim(F.col("nome")) != "")).select(F.col("nome").alias("query")).distinct()
     queries = names.select("query", F.explode(S.tokens(F.col("query"))).alias("term"))
     postings = index_table(ws).where((F.col("collection") == "pessoa") & (F.col("field") == "nome"))
-    return S.lookup(postings, queries, k)
+    lists = f"pessoa_top_{k}"
+    ws.builders.setdefault(lists, lambda _: S.top_lists(postings, k))
+    return S.lookup(postings, queries, k, ws.table(lists))
 
 
 PUSH_SCHEMA = T.StructType([T.StructField("collection", T.StringType()),
@@ -159,6 +160,6 @@ def push_search_collections(spark: SparkSession, source_dir: str, batch_size: in
     for name, df in collections:
         one = S.one_per_key(df, "uuid", [c for c in df.columns if c != "uuid"])
         folder = f"{root}/{name}"
-        one.write.option("maxRecordsPerFile", batch_size).json(folder)
+        one.write.mode("overwrite").option("maxRecordsPerFile", batch_size).json(folder)
         rows.append((name, spark.read.schema("uuid string").json(folder).count(), path_exists(spark, f"{folder}/_SUCCESS")))
     return spark.createDataFrame(rows, PUSH_SCHEMA)

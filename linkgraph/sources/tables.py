@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,19 +117,52 @@ def row_id() -> Column:
     )
 
 
+#: Repeats of one row that a task writes out at once.
+REPEATS = 4096
+
+
+def with_content_ids(df: DataFrame) -> DataFrame:
+    """``df`` with ``_rid``: a digest of the row's content and which of its repeats it is.
+
+    Serves rows that have no place in a file, such as those of a view.  Repeats are
+    counted where they lie before the counts are added up, and a row repeated very
+    often is written out by many tasks.  The keys are the same however the view's
+    query is run, because equal rows are interchangeable.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_from", F.lit(1).cast("long"))
+    often = F.col("_n") > REPEATS
+    blocks = (counted.where(often).withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), "_n", F.lit(REPEATS).cast("long"))))
+              .repartition(*df.columns, "_from").withColumn("_n", F.least("_n", F.col("_from") + REPEATS - 1)))
+    content = F.md5(F.to_json(F.struct(*df.columns)))
+    return (counted.where(~often).unionByName(blocks).withColumn("_at", F.explode(F.sequence("_from", "_n")))
+            .select(*df.columns, F.concat_ws(":", content, "_at").alias("_rid")))
+
+
+def _rows_have_places(table: DataFrame) -> bool:
+    """Whether the rows lie in files that tell their position; those of views do not."""
+    try:
+        return bool(table.select("_metadata.file_path", "_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def read_table(
     spark: SparkSession, source_dir: str, name: str, *, with_row_id: bool = False
 ) -> DataFrame:
     """Read raw table ``name`` under ``source_dir`` with its declared schema.
 
     ``source_dir`` is a folder, or ``catalog:`` and the name of a database.
-    With ``with_row_id`` the frame gains ``_rid`` (see :func:`row_id`).
+    The database may hold tables or views.  A folder's table may be one file or a
+    folder of files at any depth.  With ``with_row_id`` the frame gains ``_rid``: see
+    :func:`row_id`, and :func:`with_content_ids` for views.
     """
     if source_dir.startswith(CATALOG_PREFIX):
-        df = spark.table(f"{source_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+        table = spark.table(f"{source_dir.removeprefix(CATALOG_PREFIX)}.{name}")
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields]
-        return df.select(*columns, *[row_id().alias("_rid")] * with_row_id)
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+        if with_row_id and not _rows_have_places(table):
+            return with_content_ids(table.select(*columns))
+        return table.select(*columns, *[row_id().alias("_rid")] * with_row_id)
+    df = spark.read.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(table_path(source_dir, name))
     if with_row_id:
         df = df.select("*", row_id().alias("_rid"))
     return df

@@ -1,7 +1,9 @@
 import json
 import os
+import random
 import tempfile
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +150,27 @@ def test_lookup_widens_from_rare_to_common_terms(spark):
     assert got == expected
 
 
+def test_lookup_with_long_documents_and_queries(spark):
+    """Made-up documents of up to 14 words out of few, so that most queries tie."""
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(16)]
+    docs = {f"d{i:03}": Counter(draw.choices(words, weights=range(1, 17), k=draw.choice([1, 2, 4, 14]))) for i in range(250)}
+    index = spark.createDataFrame([(t, d, n) for d, held in docs.items() for t, n in held.items()], "term string, uuid string, tf long")
+    asked = {f"q{i}": set(draw.sample(words, draw.choice([1, 2, 5, 11]))) for i in range(40)}
+    queries = spark.createDataFrame([(q, t) for q, terms in asked.items() for t in terms], "query string, term string")
+    got = {}
+    for r in S.lookup(index, queries, k=5).orderBy("query", "rank").collect():
+        got.setdefault(r.query, []).append((-r.matched, -r.tf_sum, r.uuid))
+    assert got == {q: sorted((-len(terms & held.keys()), -sum(held[t] for t in terms), d)
+                             for d, held in docs.items() if terms & held.keys())[:5] for q, terms in asked.items()}
+
+
+def test_a_query_reads_few_rows_of_a_common_term(spark):
+    index = spark.range(5000).selectExpr("explode(array('silva', 'n' || id)) AS term", "'d' || id AS uuid", "1 AS tf")
+    lists = S.top_lists(index, 10)
+    assert lists.where("terms = array('silva')").count() == 10
+
+
 def test_collections_are_written_whole_whatever_the_batch_size(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     people = search_jobs.conform_documents(spark, src).count()
