@@ -1,49 +1,27 @@
 """Incremental maintenance: keyed upserts instead of full rebuilds.
 
-A table's pointer file ``CURRENT`` names the folders that make it up.  An upsert
-writes new folders first and moves the pointer last, so a reader never sees a
-half-written table and an interrupted upsert leaves the previous state in place.
 Staged rows are kept in buckets by key, and an upsert rewrites only the buckets
-in which a row is new or replaced.
+in which a row is new or replaced.  The pointer file ``CURRENT`` names the folders
+that make up the table.  An upsert writes new folders first and moves the pointer
+last, so an interrupted one leaves the previous state in place.  Merged persons are
+updated in place, by the partitions that a batch of cards changes.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions import content_id, fold_upper, keep_source_rows, pad_key
 from linkgraph.operators.resolve import latest_per_key
-from linkgraph.plans.jobs import workspace
 from linkgraph.plans.persons import PERSON_COLUMNS, merge_persons
 from linkgraph.sources import new_run_dir, read_table
 from linkgraph.sources.files import path_exists, read_text, write_text
-
-
-class VersionedTable:
-    """A Parquet table replaced atomically by writing a new version."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def version(self) -> int:
-        pointer = f"{self.root}/CURRENT"
-        return int(read_text(self.spark, pointer).strip()) if path_exists(self.spark, pointer) else 0
-
-    def read(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(f"{self.root}/v={v}") if v else None
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        nxt = self.version() + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        write_text(self.spark, f"{self.root}/CURRENT", f"{nxt}\n")
-        return self.read()
+from linkgraph.sources.scratch import ScratchTables
 
 
 class BucketedTable:
@@ -139,59 +117,127 @@ def upsert_staged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- merged persons
 
-def _affected_tax_ids(tax: DataFrame, cards: DataFrame, persons: DataFrame, keys: DataFrame) -> DataFrame:
-    """Tax IDs whose merged rows may change when the cards of ``keys`` change."""
-    old = persons.join(keys, persons["num_rg"] == keys["nu_rg"], "left_semi").select("num_cpf")
-    by_id = cards.select(pad_key(F.col("nu_cpf")).alias("num_cpf"))
-    blank = cards.where(F.col("nu_cpf") == "").select(
-        fold_upper(F.col("no_cidadao")).alias("nome"), fold_upper(F.col("no_maecidadao")).alias("nome_mae"),
-        F.col("dt_nascimento").alias("data_nascimento"))
-    by_attr = tax.join(blank, ["nome", "nome_mae", "data_nascimento"], "left_semi").select("num_cpf")
-    return old.unionByName(by_id).unionByName(by_attr).where(F.col("num_cpf").isNotNull()).distinct()
-
-
-def apply_cards(tax: DataFrame, watchlist: DataFrame, cards: DataFrame | None, persons: DataFrame | None,
-                batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch of raw civil rows: returns the new latest cards and merged persons.
-
-    Only card numbers in the batch and the tax IDs that did or could pair
-    with them are recomputed; every other merged row is carried over.
-    Source rows are identified by ``_rid``, so re-applying a batch adds
-    nothing.  Intermediate cards and match pairs are checkpointed, because
-    each feeds several branches of the plan.
+def _who(name: str, mother: str, born: str) -> Column:
+    """A key for the attributes by which a card without a tax ID finds its owner; NULL if one is missing."""
+    return F.md5(F.concat(F.col(name), F.lit("\0"), F.col(mother), F.lit("\0"), F.col(born).cast("string")))
+
+
+class PersonTables:
+    """The merged person table, updated in place as civil cards arrive.
+
+    Four Parquet tables lie under ``root``, each partitioned by a hash of its key:
+    ``persons``; the latest ``cards`` by number; the ``tax`` rows by tax ID; and
+    ``who``, which leads from name, mother and birth date to tax IDs.  A batch reads
+    and rewrites only partitions that hold something it changes.  New partitions are
+    written aside first and noted in the file ``PENDING``: if a run stops while they
+    are being moved in, the next one moves them again.
     """
-    fresh = keep_source_rows(batch, "base", "DETRAN").where(F.col("nu_rg").isNotNull())
-    keys = fresh.select("nu_rg").distinct()
-    if cards is None:
-        cards = fresh.limit(0)
-    if persons is None:
-        persons = merge_persons(tax, cards.limit(0), watchlist)
-    touched = cards.join(keys, "nu_rg", "left_semi").unionByName(fresh).dropDuplicates(["_rid"])
-    new_for_keys = latest_per_key(touched, ["nu_rg"], "dt_expedicao_carteira").checkpoint(eager=True)
-    all_cards = cards.join(keys, "nu_rg", "left_anti").unionByName(new_for_keys).checkpoint(eager=True)
-
-    affected = _affected_tax_ids(tax, new_for_keys, persons, keys)
-    kept = (persons.join(keys, persons["num_rg"] == keys["nu_rg"], "left_anti")
-            .join(affected, "num_cpf", "left_anti"))
-    redo_tax = tax.join(affected, "num_cpf", "left_semi")
-    redone = merge_persons(redo_tax, all_cards, watchlist, materialize=lambda df: df.checkpoint(eager=True))
-    in_keys = redone.join(keys, redone["num_rg"] == keys["nu_rg"], "left_semi")
-    redone = redone.where(F.col("num_cpf").isNotNull()).unionByName(in_keys.where(F.col("num_cpf").isNull()))
-    return all_cards, kept.unionByName(redone)
+
+    def __init__(self, spark: SparkSession, root: str, parts: int = 64):
+        self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
+
+    def _part(self, key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.parts)).cast("int")
+
+    def create(self, tax: DataFrame, civil: DataFrame, watchlist: DataFrame) -> None:
+        """Start from the tax registry, with no card yet; ``civil`` gives the cards' columns."""
+        cards = civil.where(F.lit(False))
+        who = tax.select(_who("nome", "nome_mae", "data_nascimento").alias("who"), "num_cpf").where("who IS NOT NULL")
+        tables = {"tax": (tax, "num_cpf"), "who": (who, "who"), "cards": (cards, "nu_rg"),
+                  "persons": (merge_persons(tax, cards, watchlist), F.coalesce("num_cpf", "num_rg"))}
+        for name, (df, key) in tables.items():
+            filled = df.withColumn("part", self._part(key)).unionByName(self._marks([0]), allowMissingColumns=True)
+            filled.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/{name}")
+
+    def _marks(self, parts: list[int]) -> DataFrame:
+        """A row without a value for each partition, so that none is empty."""
+        return self.spark.createDataFrame([(part,) for part in parts], "part int")
+
+    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """A table's rows, or those of some of its partitions."""
+        df = self.spark.read.parquet(f"{self.root}/{name}")
+        if parts is not None:
+            df = df.where(F.col("part").isin(list(parts)))
+        return df.where("_rid IS NOT NULL") if "_rid" in df.columns else df
+
+    def _parts_of(self, keys: DataFrame) -> list[int]:
+        """The partitions that hold the keys in a frame's only column: a number for each partition at most."""
+        return sorted(r[0] for r in keys.select(self._part(keys.columns[0])).distinct().collect())
+
+    def _replace(self, changed: dict[str, tuple[DataFrame, list[int]]]) -> None:
+        """Put new partitions in the place of old ones."""
+        aside = ScratchTables(self.spark, "person-parts")
+        folders = {}
+        for name, (df, parts) in changed.items():
+            filled = df.unionByName(self._marks(parts), allowMissingColumns=True)
+            folders[name] = aside.path(aside.save(filled.hint("rebalance", "part")))
+        write_text(self.spark, f"{self.root}/PENDING", json.dumps(folders))
+        self._finish()
+
+    def _finish(self) -> None:
+        """Move in the partitions that ``PENDING`` names."""
+        pending = f"{self.root}/PENDING"
+        folders = json.loads(read_text(self.spark, pending)) if path_exists(self.spark, pending) else {}
+        for name, folder in folders.items():
+            (self.spark.read.parquet(folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("part").parquet(f"{self.root}/{name}"))
+        if folders:
+            write_text(self.spark, pending, "{}")
+
+    def apply(self, batch: DataFrame, watchlist: DataFrame) -> list[int]:
+        """Merge a batch of raw civil rows; returns the partitions of ``persons`` that were rewritten.
+
+        Rows are told apart by ``_rid``, so applying a batch again rewrites nothing.
+        """
+        self._finish()
+        scratch = ScratchTables(self.spark, "card-batch")
+        fresh = scratch.save(keep_source_rows(batch, "base", "DETRAN").where(F.col("nu_rg").isNotNull()))
+        numbers = fresh.select("nu_rg").distinct()
+        card_parts = self._parts_of(numbers)
+        held = self.read("cards", card_parts).drop("part")
+        before = held.join(numbers, "nu_rg", "left_semi").select(*fresh.columns)
+        after = scratch.save(latest_per_key(before.unionByName(fresh).dropDuplicates(["_rid"]), ["nu_rg"], "dt_expedicao_carteira"))
+        differ = after.join(before, "_rid", "left_anti").unionByName(before.join(after, "_rid", "left_anti"))
+        changed = scratch.save(differ.select("nu_rg").distinct())
+        if changed.isEmpty():
+            return []
+
+        # Tax IDs that a changed card, as it was or is, can belong to.
+        versions = scratch.save(before.unionByName(after).join(changed, "nu_rg", "left_semi"))
+        blank = versions.where("nu_cpf = ''").select(
+            fold_upper(F.col("no_cidadao")).alias("name"), fold_upper(F.col("no_maecidadao")).alias("mother"), "dt_nascimento")
+        who = scratch.save(blank.select(_who("name", "mother", "dt_nascimento").alias("who")).where("who IS NOT NULL").distinct())
+        owners = self.read("who", self._parts_of(who)).join(who, "who", "left_semi").select("num_cpf")
+        affected = scratch.save(owners.unionByName(versions.select(pad_key(F.col("nu_cpf")).alias("num_cpf")))
+                                .where("num_cpf IS NOT NULL").distinct())
+        tax_parts = self._parts_of(affected)
+        parts = sorted({*tax_parts, *self._parts_of(changed)})
+
+        # Pairs with unchanged cards stay; a tax row stands alone only while it has no pair.
+        new_cards = after.join(changed, "nu_rg", "left_semi")
+        tax = self.read("tax", tax_parts).drop("part").join(affected, "num_cpf", "left_semi")
+        redone = scratch.save(merge_persons(tax, new_cards, watchlist, materialize=scratch.save))
+        old = self.read("persons", parts)
+        kept = old.join(changed, old["num_rg"] == changed["nu_rg"], "left_anti")
+        paired = kept.where("num_rg IS NOT NULL").select("num_cpf").where("num_cpf IS NOT NULL").distinct()
+        alone = F.col("num_rg").isNull()
+        merged = (kept.where(~alone).unionByName(kept.where(alone).join(affected, "num_cpf", "left_anti").select(*kept.columns))
+                  .unionByName(redone.where(~alone).unionByName(redone.where(alone).join(paired, "num_cpf", "left_anti").select(*redone.columns))
+                               .withColumn("part", self._part(F.coalesce("num_cpf", "num_rg")))))
+        cards = held.join(numbers, "nu_rg", "left_anti").select(*fresh.columns).unionByName(after)
+        self._replace({"persons": (merged, parts), "cards": (cards.withColumn("part", self._part("nu_rg")), card_parts)})
+        return parts
 
 
 def incremental_person_merge(spark: SparkSession, source_dir: str, cutoff: str = "2015-01-01") -> DataFrame:
     """Merged persons maintained by upserting two batches of civil cards."""
-    ws = workspace(spark, source_dir)
     tax = read_table(spark, source_dir, "tax_registry", with_row_id=True)
     watchlist = read_table(spark, source_dir, "watchlist")
     civil = read_table(spark, source_dir, "civil_registry", with_row_id=True)
     issued = F.col("dt_expedicao_carteira")
     early = issued.isNull() | (issued < F.lit(cutoff).cast("timestamp_ntz"))
-    card_table = VersionedTable(spark, ws.path("incremental/cards"))
-    person_table = VersionedTable(spark, ws.path("incremental/persons"))
+    tables = PersonTables(spark, new_run_dir(spark, "persons"))
+    tables.create(tax, civil, watchlist)
     for batch in (civil.where(early), civil.where(~early)):
-        cards, persons = apply_cards(tax, watchlist, card_table.read(), person_table.read(), batch)
-        card_table.replace(cards)
-        person_table.replace(persons)
-    return person_table.read().select(*PERSON_COLUMNS)
+        tables.apply(batch, watchlist)
+    return tables.read("persons").select(*PERSON_COLUMNS)

@@ -29,6 +29,10 @@ class ScratchTables:
         self._made[id(frame)] = (frame, path)
         return frame
 
+    def path(self, frame: DataFrame) -> str:
+        """Where the written copy behind ``frame`` lies."""
+        return self._made[id(frame)][1]
+
     def release(self, *frames: DataFrame) -> None:
         """Delete the written copies behind ``frames``, which :meth:`save` returned and nothing reads any more."""
         for frame in frames:

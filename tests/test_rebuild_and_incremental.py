@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -21,18 +22,30 @@ def test_rebuild_resumes_after_a_stop_without_duplicates(spark, sf001):
     assert fresh["pessoa_fisica_base"] == jobs.merge_persons(spark, sf001).count()
 
 
-def test_incremental_merge_equals_full_merge_and_reapplying_changes_nothing(spark, sf001):
+def test_incremental_merge_equals_full_merge(spark, sf001):
     full = jobs.merge_persons(spark, sf001).toPandas()
     assert_same_rows(incremental.incremental_person_merge(spark, sf001).toPandas(), full)
-    tax = read_table(spark, sf001, "tax_registry", with_row_id=True)
+
+
+def _files(root):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(f"{root}/persons") for name in names if name.startswith("part-")}
+
+
+def test_a_small_batch_of_cards_leaves_other_files_untouched(spark, sf001):
+    tax, civil = (read_table(spark, sf001, name, with_row_id=True) for name in ("tax_registry", "civil_registry"))
     watch = read_table(spark, sf001, "watchlist")
-    civil = read_table(spark, sf001, "civil_registry", with_row_id=True)
-    cards, persons = incremental.apply_cards(tax, watch, None, None, civil)
-    cards, persons = cards.checkpoint(), persons.checkpoint()
-    cards2, persons2 = incremental.apply_cards(tax, watch, cards, persons, civil)
-    cols = list(full.columns)
-    assert_same_rows(persons2.select(*cols).toPandas(), full)
-    assert cards2.count() == cards.count()
+    root = tempfile.mkdtemp(prefix="persons-")
+    tables = incremental.PersonTables(spark, root, parts=200)
+    tables.create(tax, civil, watch)
+    few = civil.where(F.col("nu_rg").isNotNull() & (F.pmod(F.xxhash64("nu_rg"), F.lit(400)) == 7))
+    tables.apply(civil.join(few.select("_rid"), "_rid", "left_anti"), watch)
+    before = _files(root)
+    parts = tables.apply(few, watch)
+    stayed = {f"part={f.split('part=')[1].split('/')[0]}" for f in before & _files(root)}
+    assert 0 < len(parts) < 100 and len(stayed) >= 200 - len(parts) and not stayed & {f"part={p}" for p in parts}
+    full = jobs.merge_persons(spark, sf001)
+    assert_same_rows(tables.read("persons").select(*full.columns).toPandas(), full.toPandas())
+    assert tables.apply(few, watch) == []
 
 
 def test_upsert_is_idempotent_order_free_and_leaves_other_buckets(spark, sf001):
