@@ -102,6 +102,38 @@ def test_closure_and_longest_path_on_made_up_links(spark):
     assert depths == {"c": 3, "p1": 2, "g": 1, "p2": 1}
 
 
+def test_long_chains_close_in_few_rounds(spark):
+    chain = spark.range(1200).select(F.col("id").alias("start"), (F.col("id") + 1).alias("end"))
+    closed = I.shortest_chains(chain, max_rounds=12)
+    assert closed.count() == 1200 * 1201 // 2 and closed.where("end - start <> depth").isEmpty()
+    heights = I.longest_upward_path(chain, max_rounds=12)
+    assert heights.count() == 1200 and heights.where("node + depth <> 1200").isEmpty()
+
+
+def test_a_hub_passes_on_one_row_for_each_64_seeds(spark):
+    seeds = spark.range(1000).select(F.concat(F.lit("s"), "id").alias("id"))
+    pairs = seeds.select(F.col("id").alias("a"), F.lit("hub").alias("b")).unionByName(
+        spark.range(500).select(F.lit("hub").alias("a"), F.concat(F.lit("v"), "id").alias("b")))
+    reach = I.reach_within(seeds, pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))), 2)
+    assert reach.groupBy("hops", "seeds").count().orderBy("hops").collect() == [(0, 1, 1000), (1, 1000, 1), (2, 1000, 500)]
+
+
+def test_a_round_of_pagerank_moves_no_edges(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weights = spark.range(1000).selectExpr("id % 50 AS src", "id AS dst", "0.05D AS w").repartition(parts, "src").persist()
+    ranks = spark.range(1000).selectExpr("id", "0.001D AS rank")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        received = I.received_ranks(weights, ranks)
+        received.collect()
+        plan = received._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        weights.unpersist()
+    before_edges = plan[plan.index("Join"):plan.index("InMemoryTableScan")]
+    assert "Exchange" not in before_edges
+
+
 def test_interval_sweep_matches_pairwise_overlaps(spark):
     rnd = random.Random(3)
     base = dt.datetime(2000, 1, 1)

@@ -40,7 +40,7 @@ def test_components_equal_brute_force(spark):
 
 
 def test_a_loop_that_does_not_converge_raises(spark):
-    chain = spark.createDataFrame([(i, i + 1) for i in range(6)], "start long, end long")
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "start long, end long")
     with pytest.raises(RuntimeError, match="did not converge"):
         iterative.shortest_chains(chain, max_rounds=3)
     with pytest.raises(RuntimeError, match="did not converge"):
