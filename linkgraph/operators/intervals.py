@@ -3,12 +3,11 @@
 For closed intervals ``[start, end]`` (NULL end = still open) grouped by a key,
 the number of other intervals overlapping interval ``i`` is
 
-    #{j : start_j <= end_i} - #{j : end_j < start_i} - 1,
+    #{j : start_j <= end_i} - #{j : end_j < start_i} - 1.
 
-and both counts are running sums over one sorted sweep per key: start and
-end events add to their counters, and each interval asks once at its start
-(ends so far, strictly before) and once at its end (starts so far, ties
-included).  Work is O(n log n) per key instead of the O(n^2) of a self-join.
+Starts and ends are first counted by instant, where the intervals lie.  Running
+sums over a key's instants then go slice by slice of time, each carrying on from the
+totals of those before it, so the instants of one key are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,31 +18,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FAR_FUTURE = "9999-12-31 23:59:59"
-
-_ASK_ENDS = 0    # at start_i: ends strictly before
-_START = 1
-_ASK_STARTS = 2  # at end_i: starts up to and including
-_END = 3
+#: How long a slice of time is.
+SLICE = "month"
+
+
+def _events_so_far(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, t, started, ended)``: starts up to each instant of a key, and ends before it."""
+    points = (intervals.select(*keys, F.inline(F.array(
+        F.struct(F.col("_s").alias("t"), F.lit(1).alias("s"), F.lit(0).alias("e")),
+        F.struct(F.col("_e").alias("t"), F.lit(0).alias("s"), F.lit(1).alias("e")))))
+        .groupBy(*keys, "t").agg(F.sum("s").alias("s"), F.sum("e").alias("e")).withColumn("slice", F.date_trunc(SLICE, "t")))
+    before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = points.groupBy(*keys, "slice").agg(F.sum("s").alias("s"), F.sum("e").alias("e")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("slice").alias("_slice"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}0") for c in ("s", "e")])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys] + [F.col("slice") == F.col("_slice")]
+    within = Window.partitionBy(*keys, "slice").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (points.withColumns({"_s1": F.sum("s").over(within), "_e1": F.sum("e").over(within) - F.col("e")})
+            .join(carried, same).select(*keys, "t", (F.col("_s0") + F.col("_s1")).alias("started"),
+                                        (F.col("_e0") + F.col("_e1")).alias("ended")))
 
 
 def overlap_counts(intervals: DataFrame, keys: Sequence[str], start: str, end: str, iid: str) -> DataFrame:
-    """``(iid, overlaps)``: how many other intervals of the same key overlap each one."""
+    """``(iid, overlaps)``: how many other intervals of the same key overlap each one.
+
+    An interval that ends before it starts holds no instant: it overlaps nothing and is left out.
+    """
     far = F.lit(FAR_FUTURE).cast("timestamp_ntz")
-    e = F.coalesce(F.col(end), far)
-    base = intervals.select(*keys, iid, F.col(start).alias("_s"), e.alias("_e"))
-    events = (
-        base.select(*keys, iid, F.col("_s").alias("t"), F.lit(_ASK_ENDS).alias("kind"))
-        .unionByName(base.select(*keys, iid, F.col("_s").alias("t"), F.lit(_START).alias("kind")))
-        .unionByName(base.select(*keys, iid, F.col("_e").alias("t"), F.lit(_ASK_STARTS).alias("kind")))
-        .unionByName(base.select(*keys, iid, F.col("_e").alias("t"), F.lit(_END).alias("kind")))
-    )
-    w = Window.partitionBy(*keys).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = events.select(
-        iid, "kind",
-        F.sum((F.col("kind") == _START).cast("long")).over(w).alias("starts"),
-        F.sum((F.col("kind") == _END).cast("long")).over(w).alias("ends"),
-    ).where(F.col("kind").isin(_ASK_ENDS, _ASK_STARTS))
-    per = swept.groupBy(iid).agg(
-        F.max(F.when(F.col("kind") == _ASK_STARTS, F.col("starts"))).alias("s_le"),
-        F.max(F.when(F.col("kind") == _ASK_ENDS, F.col("ends"))).alias("e_lt"))
-    return per.select(iid, (F.col("s_le") - F.col("e_lt") - 1).alias("overlaps"))
+    base = intervals.select(*keys, iid, F.col(start).alias("_s"), F.coalesce(F.col(end), far).alias("_e")).where("_s <= _e")
+    so_far = _events_so_far(base, keys)
+
+    def counted(count: str) -> DataFrame:
+        return so_far.select(*[F.col(k).alias(f"{count}_{k}") for k in keys], F.col("t").alias(f"{count}_t"), count)
+
+    def meet(instant: str, count: str) -> list:
+        return [F.col(k).eqNullSafe(F.col(f"{count}_{k}")) for k in keys] + [F.col(instant) == F.col(f"{count}_t")]
+
+    return (base.join(counted("started"), meet("_e", "started")).join(counted("ended"), meet("_s", "ended"))
+            .select(iid, (F.col("started") - F.col("ended") - 1).alias("overlaps")))

@@ -159,8 +159,3 @@ def link_records(
         reduce(DataFrame.unionByName, parts).distinct()
         .withColumnRenamed("_lid", left_id).withColumnRenamed("_rid2", right_id)
     )
-
-
-def rows_with_match(df: DataFrame, other: DataFrame, on: Column | str | list) -> DataFrame:
-    """Rows of ``df`` that have at least one match in ``other`` (semi join)."""
-    return df.join(other, on, "left_semi")

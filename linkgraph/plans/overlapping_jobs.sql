@@ -1,6 +1,7 @@
 -- Persons with overlapping jobs at different companies, by direct pair comparison.
 WITH j AS (
     SELECT DISTINCT cpf, cnpj, dt_inicio, dt_fim FROM employments WHERE cpf IS NOT NULL AND dt_inicio IS NOT NULL
+      AND (dt_fim IS NULL OR dt_fim >= dt_inicio)
 ), j2 AS (SELECT *, row_number() OVER () AS rid FROM j),
 pairs AS (
     SELECT a.cpf, a.cnpj AS ca, b.cnpj AS cb

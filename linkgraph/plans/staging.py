@@ -121,14 +121,3 @@ def staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     spec = STAGED[name]
     df = spec.build(spark, source_dir)
     return df.withColumn("uuid", content_id(df, spec.id_columns))
-
-
-def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Overwrite a Parquet table at ``path``.
-
-    With ``partitions`` the rows are spread by a rebalance hint, which adaptive
-    execution turns into evenly sized files without a skewed hash shuffle.
-    """
-    if partitions:
-        df = df.hint("rebalance", partitions)
-    df.write.mode("overwrite").parquet(path)

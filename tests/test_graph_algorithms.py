@@ -144,9 +144,22 @@ def test_interval_sweep_matches_pairwise_overlaps(spark):
         rows.append((f"k{rnd.randrange(0, 6)}", f"i{i}", start, end))
     rows.append(("k0", "touch-a", base, base + dt.timedelta(days=5)))
     rows.append(("k0", "touch-b", base + dt.timedelta(days=5), base + dt.timedelta(days=9)))
-    df = spark.createDataFrame(rows, "key string, iid string, s timestamp_ntz, e timestamp_ntz")
+    backwards = ("k1", "backwards", base + dt.timedelta(days=90), base)  # holds no instant
+    df = spark.createDataFrame([*rows, backwards], "key string, iid string, s timestamp_ntz, e timestamp_ntz")
     got = {r.iid: r.overlaps for r in overlap_counts(df, ["key"], "s", "e", "iid").collect()}
     far = dt.datetime(9999, 1, 1)
     for key, iid, s, e in rows:
         n = sum(1 for k2, j2, s2, e2 in rows if k2 == key and j2 != iid and s2 <= (e or far) and s <= (e2 or far))
         assert got[iid] == n, iid
+
+
+def test_one_key_with_many_intervals(spark):
+    n = 200_000
+    df = spark.range(n).selectExpr(
+        "'k' AS key", "id", "TIMESTAMP_NTZ'1990-01-01' + make_dt_interval(CAST(id * 7919 % 9000 AS INT)) AS s",
+        "id * 7919 % 9000 + id % 50 AS last").selectExpr("*", "TIMESTAMP_NTZ'1990-01-01' + make_dt_interval(CAST(last AS INT)) AS e")
+    got = overlap_counts(df, ["key"], "s", "e", "id").orderBy("id").toPandas()
+    i = np.arange(n)
+    start, end = i * 7919 % 9000, i * 7919 % 9000 + i % 50
+    expected = np.searchsorted(np.sort(start), end, side="right") - np.searchsorted(np.sort(end), start) - 1
+    assert got.overlaps.tolist() == expected.tolist()
