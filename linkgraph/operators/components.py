@@ -64,3 +64,32 @@ def component_labels(edges: DataFrame, rounds: list[int] | None = None) -> DataF
         tops = scratch.save(level.join(above, "up", "left").select("id", F.coalesce("top", "up").alias("top")))
     smallest = tops.groupBy("top").agg(F.min("id").alias("component"))
     return tops.join(smallest, "top").select("id", "component")
+
+
+def update_components(labels: DataFrame, edges: DataFrame, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """``(id, component)`` after a change of edges, from the ``labels`` before it.
+
+    All edge frames have columns ``a`` and ``b``; ``edges`` are those after the
+    change, and read only where ``removed`` ones may have split a component.  Added
+    edges connect whole components, so the contraction runs over one edge for each
+    pair of components that meet; nodes seen for the first time count as components.
+    Components that no change touches keep their labels.
+    """
+    scratch = ScratchTables(labels.sparkSession, "relabel")
+    if removed is not None:
+        ends = removed.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        broken = scratch.save(labels.join(ends, "id", "left_semi").select("component").distinct())
+        apart = scratch.save(labels.join(broken, "component", "left_semi").select("id"))
+        labels = scratch.save(labels.join(broken, "component", "left_anti").select("id", "component")
+                              .unionByName(apart.select("id", F.col("id").alias("component"))))
+        added = added.select("a", "b").unionByName(edges.select("a", "b").join(apart.withColumnRenamed("id", "a"), "a", "left_semi"))
+    added = scratch.save(added.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL"))
+    fresh = (added.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(labels, "id", "left_anti")
+             .select("id", F.col("id").alias("component")))
+    everyone = scratch.save(labels.select("id", "component").unionByName(fresh))
+    met = added
+    for end in ("a", "b"):
+        met = met.join(everyone.select(F.col("id").alias(end), F.col("component").alias(f"_{end}")), end)
+    merged = component_labels(met.select(F.col("_a").alias("a"), F.col("_b").alias("b"))).select(
+        F.col("id").alias("component"), F.col("component").alias("_now"))
+    return everyone.join(merged, "component", "left").select("id", F.coalesce("_now", "component").alias("component"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators import graph as G
 from linkgraph.operators import iterative as I
+from linkgraph.operators.components import update_components
 from linkgraph.plans.graph import EDGE_TABLES, VERTEX_TABLES
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.workspace import Workspace
@@ -103,6 +106,21 @@ def graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.connected_components(G.vertex_ids(g), G.edge_rows(g))
 
 
+def components_after_load(spark: SparkSession, source_dir: str, since: str = "2020-01-01") -> DataFrame:
+    """Connected components kept up to date: those without the stakes and jobs begun from ``since`` on, then with them."""
+    ws = workspace(spark, source_dir)
+    g = assembled(ws)
+    nodes = G.vertex_ids(g)
+    late = reduce(DataFrame.unionByName, [
+        ws.table(name).where(F.col("dt_inicio") >= F.lit(since).cast("timestamp_ntz")).select("id") for name in ("socio", "vinculo_trabalhista")])
+    edges = g.where("element = 'edge'").select("id", "src", "dst")
+    before = I.connected_components(nodes, edges.join(late, "id", "left_anti"))
+    known = nodes.select("id").distinct()
+    pairs = (edges.join(late, "id", "left_semi").select(F.col("src").alias("a"), F.col("dst").alias("b"))
+             .join(known.withColumnRenamed("id", "a"), "a", "left_semi").join(known.withColumnRenamed("id", "b"), "b", "left_semi"))
+    return update_components(before, pairs, pairs)
+
+
 def vertex_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of every vertex over directed edges."""
     g = assembled(workspace(spark, source_dir))

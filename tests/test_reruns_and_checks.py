@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkgraph.operators import iterative
-from linkgraph.operators.components import component_labels
+from linkgraph.operators.components import component_labels, update_components
 from linkgraph.operators.graph import validate_graph
-from linkgraph.plans import export_jobs, jobs, rebuild, vessels
+from linkgraph.plans import export_jobs, graph_jobs, jobs, rebuild, vessels
 from linkgraph.plans.graph import new_workspace
+from tests.helpers import assert_same_rows
 
 
 @pytest.mark.parametrize("seed", [None, 1])
@@ -39,6 +40,26 @@ def test_components_equal_brute_force(spark):
     assert {r["id"]: r["component"] for r in found.collect()} == first
 
 
+def test_components_follow_added_and_removed_edges(spark):
+    draw = random.Random(8)
+    edge = lambda top: tuple(sorted(draw.sample(range(top), 2)))
+    old = {edge(300) for _ in range(170)}
+    removed, added = set(draw.sample(sorted(old), 25)), {edge(330) for _ in range(30)} | {(400, None)}
+    frame = lambda edges: spark.createDataFrame(sorted(edges, key=str), "a long, b long")
+    now = (old - removed) | added
+    labels = component_labels(frame(old))
+    updated = {r["id"]: r["component"] for r in update_components(labels, frame(now), frame(added), frame(removed)).collect()}
+    afresh = {r["id"]: r["component"] for r in component_labels(frame(now)).collect()}
+    assert updated == {n: afresh.get(n, n) for n in updated} and updated.keys() >= afresh.keys()
+    grown = {r["id"]: r["component"] for r in update_components(labels, frame(old | added), frame(added)).collect()}
+    assert grown == {r["id"]: r["component"] for r in component_labels(frame(old | added)).collect()}
+
+
+def test_components_after_a_load_equal_a_full_run(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    assert_same_rows(graph_jobs.components_after_load(spark, source).toPandas(), graph_jobs.graph_components(spark, source).toPandas())
+
+
 def test_a_loop_that_does_not_converge_raises(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "start long, end long")
     with pytest.raises(RuntimeError, match="did not converge"):
