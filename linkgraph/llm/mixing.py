@@ -107,31 +107,20 @@ def slot_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
         F.when(F.col("pass") < last_pass, length).otherwise(F.least(length, F.col("_rest") - earlier)).alias("words"))
 
 
-def mix_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
-                  weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
-                  seed: int = 0) -> DataFrame:
-    """``(id, size, source_size, target, taken)``: the words that the mix takes of each row of ``df``.
+def _drawn_pieces(sizes: DataFrame, targets: DataFrame, scratch: ScratchTables, block_words: int, seed: int) -> DataFrame:
+    """``(_row, shard, position, pass, start, words)``: the run of words that each slot takes of each document in its block.
 
-    ``size`` counts the words of the text (0 if NULL or blank), ``taken`` those
-    that the mix takes, repeats included: never more than ``max_repeats`` times
-    ``size``.  A NULL source is a source of its own.  The result depends only on
-    the rows and the parameters, not on how they are partitioned.
+    ``sizes`` has ``(_row, _id, source, size)``, one row for each document.
     """
-    scratch = ScratchTables(df.sparkSession, "mixing")
-    sizes = scratch.save(df.select(
-        F.monotonically_increasing_id().alias("_row"), F.col(id).alias("_id"), F.col(source).alias("source"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    targets = scratch.save(source_targets(sizes, weights, max_repeats))
-
     # Where each document starts in its source: sums over about sqrt(n) groups of about sqrt(n) documents.
     groups = math.isqrt(sizes.count()) + 1
-    placed = (sizes.join(bounded_broadcast(targets), sizes["source"].eqNullSafe(targets["source"])).drop("source")
+    placed = (sizes.where("size > 0").join(bounded_broadcast(targets), sizes["source"].eqNullSafe(targets["source"])).drop("source")
               .withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(groups))))
     group_start = Window.partitionBy("source_no").orderBy("_group")
     starts = (placed.groupBy("source_no", "_group").agg(F.sum("size").alias("_words"))
               .withColumn("_start", F.sum("_words").over(group_start) - F.col("_words")).drop("_words"))
     in_group = Window.partitionBy("source_no", "_group").orderBy("_id", "size", "_row")
-    spans = (placed.where("size > 0").withColumn("_in", F.sum("size").over(in_group) - F.col("size"))
+    spans = (placed.withColumn("_in", F.sum("size").over(in_group) - F.col("size"))
              .join(starts, ["source_no", "_group"])
              .select("_row", "source_no", (F.col("_start") + F.col("_in")).alias("_from"), "size"))
 
@@ -139,51 +128,84 @@ def mix_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source:
                  .withColumn("block", F.explode(F.sequence(F.expr(f"_from div {block_words}"),
                                                            F.expr(f"(_from + size - 1) div {block_words}"))))
                  .withColumn("_a", F.greatest(F.col("_from") - F.col("block") * block_words, F.lit(0)))
-                 .withColumn("_b", F.least(F.col("_from") + F.col("size") - F.col("block") * block_words, F.lit(block_words))))
+                 .withColumn("_b", F.least(F.col("_from") + F.col("size") - F.col("block") * block_words, F.lit(block_words)))
+                 .withColumn("start", F.col("block") * block_words + F.col("_a") - F.col("_from")))
     slots = scratch.save(slot_blocks(targets, block_words, seed=seed))  # written, so that the join knows its size
-    taken = (in_blocks.join(slots, ["source_no", "block"])
-             .groupBy("_row").agg(F.sum(F.greatest(F.least("_b", "words") - F.col("_a"), F.lit(0))).alias("taken")))
-    return placed.join(taken, "_row", "left").select(
+    return (in_blocks.join(slots.withColumnRenamed("words", "_taken"), ["source_no", "block"])
+            .select("_row", "shard", "position", "pass", "start", (F.least("_b", "_taken") - F.col("_a")).alias("words")).where("words > 0"))
+
+
+def _sizes(df: DataFrame, row: Column, id: str, text: str, source: str) -> DataFrame:
+    return df.select(row.alias("_row"), F.col(id).alias("_id"), F.col(source).alias("source"),
+                     F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+
+
+def mix_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
+                  weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
+                  seed: int = 0) -> DataFrame:
+    """``(id, size, source_size, target, taken)``: the words that the mix takes of each row of ``df``.
+
+    ``size`` counts the words of the text (0 if NULL or blank), ``taken`` those
+    that the mix's blocks hold, repeats included: never more than ``max_repeats``
+    times ``size``.  A NULL source is a source of its own.  The result depends only on
+    the rows and the parameters, not on how they are partitioned.
+    """
+    scratch = ScratchTables(df.sparkSession, "mixing")
+    sizes = scratch.save(_sizes(df, F.monotonically_increasing_id(), id, text, source))
+    targets = scratch.save(source_targets(sizes, weights, max_repeats))
+    taken = _drawn_pieces(sizes, targets, scratch, block_words, seed).groupBy("_row").agg(F.sum("words").alias("taken"))
+    named = sizes.join(bounded_broadcast(targets), sizes["source"].eqNullSafe(targets["source"]))
+    return named.join(taken, "_row", "left").select(
         F.col("_id").alias(id), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
-def repeat_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
-                     weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """The rows of ``df`` as often as it takes for each source to meet its target to within a word.
+def _words_of(text: Column, start: str, words: str, size: str) -> Column:
+    """A run of a text's words with the white space before each; the text as it is if the run holds them all."""
+    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    run = F.array_join(F.slice(pieces, (F.col(start) + 1).cast("int"), F.col(words).cast("int")), "")
+    return F.when(F.col(words) == F.col(size), text).otherwise(run)
+
+
+def _numbered(df: DataFrame, scratch: ScratchTables, id: str, text: str, source: str, weights: tuple[int, ...], max_repeats: int,
+              block_words: int, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(_doc, _row)``: the rows of ``df`` with a number for each; their sizes; and the pieces drawn of them."""
+    rows = scratch.save(df.select(F.struct(*df.columns).alias("_doc"), F.monotonically_increasing_id().alias("_row")))
+    sizes = scratch.save(_sizes(rows.select("_row", *[F.col("_doc")[c].alias(c) for c in {id, text, source}]), F.col("_row"), id, text, source))
+    targets = scratch.save(source_targets(sizes, weights, max_repeats))
+    return rows, sizes, _drawn_pieces(sizes, targets, scratch, block_words, seed)
+
 
-    All of a source's documents appear as often as its words fit into the target
-    as a whole.  What is left is filled with its documents in a scrambled order;
-    the one that reaches the target is cut there, after a whole word.  Rows
-    without words cost nothing and stay.  Columns are those of ``df``.
+def mixed_blocks(df: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
+                 weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
+                 seed: int = 0) -> DataFrame:
+    """``(shard, position, id, start, words, text)``: the mix itself, as the pieces of documents in each block.
+
+    A block is named by its output shard and its position there.  ``start`` counts
+    the document's words before the piece; pieces of one block that share an ``id``
+    follow each other by it.
     """
-    scratch = ScratchTables(df.sparkSession, "repeats")
-    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = scratch.save(df.select(F.col(id).alias("_id"), F.col(source).alias("source"), size.alias("size")))
-    # Where each document starts in its source: sums over about sqrt(n) groups of about sqrt(n) documents.
-    groups = F.lit(math.isqrt(sizes.count()) + 1)
-    targets = source_targets(sizes, weights, max_repeats).select(
-        F.col("source").alias("_source"), F.nullif("source_size", F.lit(0)).alias("_all"),
-        F.round("target").cast("long").alias("_target"))
-    before = Window.partitionBy("source").orderBy("_group")
-    starts = (sizes.groupBy("source", F.pmod(F.xxhash64(F.lit(seed), "_id"), groups).alias("_group"))
-              .agg(F.sum("size").alias("_words")).withColumn("_start", F.sum("_words").over(before) - F.col("_words")))
-    plan = scratch.save(starts.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "_source", "_group", "_start", F.coalesce(F.expr("_target div _all"), F.lit(0)).alias("_passes"),
-        F.coalesce(F.expr("_target % _all"), F.lit(0)).alias("_rest")))
-
-    rows = df.select(F.struct(*df.columns).alias("_doc"), F.col(id).alias("_id"), F.col(text).alias("_text"),
-                     F.col(source).alias("_from"), size.alias("_size"),
-                     F.pmod(F.xxhash64(F.lit(seed), F.col(id)), groups).alias("_at"))
-    in_group = Window.partitionBy("_from", "_at").orderBy("_id", "_size", "_text")
-    left = F.col("_rest") - F.col("_start") - F.col("_in")  # words still missing where the document starts
-    copies = F.when(F.col("_size") == 0, F.array(F.lit(0).cast("long"))).otherwise(F.concat(
-        F.array_repeat("_size", F.col("_passes").cast("int")),
-        F.when(left > 0, F.array(F.least(left, "_size"))).otherwise(F.array().cast("array<bigint>"))))
-    # Each piece holds one word and the space before it.
-    pieces = F.split("_text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    shown = F.when(F.col("_take") < F.col("_size"), F.array_join(F.slice(pieces, F.lit(1), F.col("_take").cast("int")), "")).otherwise(
-        F.col("_text"))
-    return (rows.withColumn("_in", F.sum("_size").over(in_group) - F.col("_size"))
-            .join(bounded_broadcast(plan), F.col("_from").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_group")))
-            .withColumn("_take", F.explode(copies))
-            .select(*[shown.alias(c) if c == text else F.col("_doc")[c].alias(c) for c in df.columns]))
+    rows, sizes, pieces = _numbered(df, ScratchTables(df.sparkSession, "mix"), id, text, source, weights, max_repeats, block_words, seed)
+    texts = rows.select("_row", F.col("_doc")[id].alias("_id"), F.col("_doc")[text].alias("_text"))
+    return (pieces.join(sizes.select("_row", "size"), "_row").join(texts, "_row").select(
+        "shard", "position", F.col("_id").alias(id), "start", "words", _words_of(F.col("_text"), "start", "words", "size").alias(text)))
+
+
+def mixed_documents(df: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
+                    weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
+                    seed: int = 0) -> DataFrame:
+    """The mix as documents, with the columns of ``df``.
+
+    A source's blocks are drawn in passes.  A pass that takes all of them gives each
+    document whole; of the last one each run of neighbouring blocks drawn gives a
+    row with the part of the document that lies there.  So each source meets its
+    target to within a word.  Rows without words cost nothing and stay.
+    """
+    rows, sizes, pieces = _numbered(df, ScratchTables(df.sparkSession, "mix"), id, text, source, weights, max_repeats, block_words, seed)
+    in_pass = Window.partitionBy("_row", "pass").orderBy("start")
+    runs = (pieces.withColumn("_new", (F.col("start") != F.coalesce(F.lag(F.col("start") + F.col("words")).over(in_pass), F.lit(-1))).cast("int"))
+            .withColumn("_run", F.sum("_new").over(in_pass))
+            .groupBy("_row", "pass", "_run").agg(F.min("start").alias("_start"), F.sum("words").alias("_words")))
+    wanted = (runs.join(sizes.select("_row", F.col("size").alias("_size")), "_row").select("_row", "_start", "_words", "_size")
+              .unionByName(sizes.where("size = 0").select("_row", *[F.lit(0).cast("long").alias(c) for c in ("_start", "_words", "_size")])))
+    shown = _words_of(F.col("_doc")[text], "_start", "_words", "_size")
+    return rows.join(wanted, "_row").select(*[(shown if c == text else F.col("_doc")[c]).alias(c) for c in df.columns])

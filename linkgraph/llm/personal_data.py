@@ -50,6 +50,8 @@ _AGAINST = r"(?i)\b(?:version|page|chapter|section|isbn|issn|figure|table|no|nr|
 _HOSTS = r"(?i)gmail|outlook|hotmail|yahoo|proton|icloud"
 _NO_SUBSCRIBER = r"^\(?(?:0?800|900|19[0-9]{2}|20[0-9]{2})\b"
 LABELERS = ("format", "gazetteer", "context", "digits")
+#: Labelers of which one must have voted for a span that is reported: a fitting number of digits is not enough.
+EVIDENCE = ("format", "gazetteer", "context")
 
 
 def _digits(value: Column) -> Column:
@@ -166,12 +168,23 @@ def _train(spans: DataFrame) -> Column:
     return odds
 
 
+def _apart(spans: DataFrame, taken: DataFrame) -> DataFrame:
+    """Those of ``spans`` that overlap none of ``taken``: each is compared with the nearest ones before and after it."""
+    both = spans.withColumn("_own", F.lit(True)).unionByName(taken.withColumn("_own", F.lit(False)))
+    up_to = lambda order: Window.partitionBy("_row").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = F.max(F.when(~F.col("_own"), F.col("end"))).over(up_to(F.col("start").asc()))
+    begins = F.min(F.when(~F.col("_own"), F.col("start"))).over(up_to(F.col("start").desc()))
+    return (both.withColumns({"_ended": ended, "_begins": begins})
+            .where(F.col("_own") & F.coalesce(F.col("_ended") <= F.col("start"), F.lit(True))
+                   & F.coalesce(F.col("_begins") >= F.col("end"), F.lit(True))).select(*spans.columns))
+
+
 def find_personal_data(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, spans)`` for each row: kind, start and end (exclusive, in characters) of personal data.
 
     Spans of the fixed formats (``KINDS``) are always returned; those of kind
-    ``personal`` are added where the classifier is confident and no other span
-    lies.  A NULL text counts as empty; repeated rows give repeated results.
+    ``personal`` are added where the classifier is confident, something besides the
+    number of digits speaks for them and no other span lies.  A NULL text counts as empty; repeated rows give repeated results.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     any_digit = whole.rlike("[0-9]")
@@ -189,11 +202,10 @@ def find_personal_data(df: DataFrame, id: str = "doc_id", text: str = "text") ->
     fixed = spans.where((F.col("kind") != "maybe") & _valid(F.col("kind"), F.col("value")))
     before, value = F.col("before"), F.col("value")
     maybe = spans.where("kind = 'maybe'").withColumns(_votes(before, value) | _features(before, value))
-    learned = maybe.where(_train(maybe) > 0).withColumn("kind", F.lit(LEARNED))
-    taken = fixed.select("_row", F.col("start").alias("_s"), F.col("end").alias("_e"))
-    learned = learned.join(taken, (learned["_row"] == taken["_row"]) & (F.col("start") < F.col("_e")) & (F.col("_s") < F.col("end")),
-                           "left_anti")
+    told = reduce(Column.__or__, [F.col(labeler) == 1 for labeler in EVIDENCE])
+    learned = maybe.where((_train(maybe) > 0) & told).withColumn("kind", F.lit(LEARNED))
     columns = ["_row", F.struct("kind", "start", "end").alias("span")]
+    learned = _apart(learned.select("_row", "kind", "start", "end"), fixed.select("_row", "kind", "start", "end"))
     by_row = fixed.select(*columns).unionByName(learned.select(*columns)).groupBy("_row").agg(
         F.array_sort(F.collect_list("span")).cast(SPANS).alias("spans"))
     return rows.select("_row", "_id").join(by_row, "_row", "left").select(

@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from math import log2
+from math import log, log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.spans import SPANS
+from linkgraph.sources.scratch import ScratchTables
 from linkgraph.sources.shipping import ship_package
 
 KINDS = ("assign", "access", "hex")
@@ -47,6 +48,8 @@ _LONGEST = 20
 _WORD = rf"(?<![\p{{L}}\p{{N}}_])\p{{L}}{{3,{_LONGEST}}}+(?![\p{{L}}\p{{N}}_])"
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0\d|1[0-2])\1(?:[0-2]\d|3[01]))?|(?:[0-2]\d|3[01])([-/.]?)(?:0\d|1[0-2])\2(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1{2,}", re.S)
+#: What separates the words of addresses, paths and code, and a part that is a plain word.
+_SEPARATORS, _PLAIN = re.compile(r"[\s/\\.,:;_=&?|<>(){}\[\]\"'-]+"), re.compile(r"[^\W\d_]?(?:[a-z]+|[A-Z]+)")
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _KEYS = {key: (row, at) for row, keys in enumerate(_KEY_ROWS) for at, key in enumerate(keys)}
 
@@ -61,11 +64,25 @@ def _character_bits(c: str) -> float:
 
 
 def frequent_words(df: DataFrame, text: str = "text", most: int = TEXT_WORDS) -> list[str]:
-    """The words that most texts hold, most frequent first, without the values that stand beside a credential's name."""
+    """The words that most texts hold, most frequent first, without the values that stand beside a credential's name.
+
+    There are ``most`` of them at the most; words about as frequent as each other are taken or left together.
+    """
     prose = F.regexp_replace(F.col(text), f"(?i){_CONTEXT.pattern}", " ")
     words = df.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(prose), F.lit(_WORD), F.lit(0)))).alias("word"))
-    top = words.groupBy("word").count().where(F.col("count") >= LEAST_TEXTS).orderBy(F.desc("count"), "word").limit(most)
-    return [r["word"] for r in top.collect()]
+    # In steps of a tenth the counts have a few hundred values, whatever the number of words.
+    step = F.floor(F.log("count") / log(1.1)).cast("int")
+    counts = ScratchTables(df.sparkSession, "words").save(
+        words.groupBy("word").count().where(F.col("count") >= LEAST_TEXTS).withColumn("step", step))
+    total, least = 0, None
+    for row in sorted(counts.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+        total += row["n"]
+        if total > most:
+            break
+        least = row["step"]
+    if least is None:
+        return []
+    return [r["word"] for r in sorted(counts.where(F.col("step") >= least).collect(), key=lambda r: (-r["count"], r["word"]))]
 
 
 def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
@@ -96,6 +113,18 @@ def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
     return best[n]
 
 
+def value_bits(value: str, bits: Callable[[str], float] = guess_bits) -> float:
+    """The cost of guessing a value that may be an address, a path, code or a placeholder.
+
+    Such values are long but made of words, each of which is easy.  So the value is
+    cut at separators.  Parts made of letters only count by the hardest of them;
+    parts that mix letters, digits or capitals add up, as those of a key in groups do.
+    """
+    parts = [part for part in _SEPARATORS.split(value) if part]
+    words = [bits(part) for part in parts if _PLAIN.fullmatch(part)]
+    return max([sum(bits(part) for part in parts if not _PLAIN.fullmatch(part)), *words])
+
+
 def _reaches_beyond(text: str, start: int, end: int, taken: list[tuple[int, int]], at: int) -> bool:
     """Whether a part of the value from ``start`` to ``end`` is in none of the spans ``taken[at:]``.
 
@@ -110,7 +139,7 @@ def _reaches_beyond(text: str, start: int, end: int, taken: list[tuple[int, int]
 
 
 def secret_spans(text: str | None, least_bits: float = LEAST_BITS,
-                 cost: Callable[[str], float] = guess_bits) -> list[tuple[str, int, int]]:
+                 cost: Callable[[str], float] = value_bits) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in a whole text, in characters, by start; ``cost`` is that of guessing a value."""
     text = text or ""
     found = []
@@ -146,7 +175,7 @@ def find_secrets(df: DataFrame, id: str = "doc_id", text: str = "text", least_bi
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        cost = lru_cache(maxsize=10_000)(partial(guess_bits, ranks=ranks.value))
+        cost = partial(value_bits, bits=lru_cache(maxsize=10_000)(partial(guess_bits, ranks=ranks.value)))
         for batch in batches:
             spans = [[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t.as_py(), least_bits, cost)]
                      for t in batch.column(1)]

@@ -127,10 +127,11 @@ def drop_near_copies(df: DataFrame, id: str = "doc_id", text: str = "text", shin
     share an ``id`` and a group just one stays.
     """
     scratch = ScratchTables(df.sparkSession, "near-copies")
-    rows = scratch.save(df.withColumn("_row", F.monotonically_increasing_id()))
-    groups = simhash_groups(rows, "_row", text, shingle_words, most_bits).select("_row", "component_id")
+    rows = scratch.save(df.select(F.struct(*df.columns).alias("_doc"), F.monotonically_increasing_id().alias("_row")))
+    texts = rows.select("_row", F.col("_doc")[text].alias("_text"))
+    groups = simhash_groups(texts, "_row", "_text", shingle_words, most_bits).select("_row", "component_id")
     sizes = groups.groupBy("component_id").count().where("count > 1")
-    copies = scratch.save(groups.join(sizes, "component_id").join(rows.select("_row", F.col(id).alias("_id")), "_row"))
+    copies = scratch.save(groups.join(sizes, "component_id").join(rows.select("_row", F.col("_doc")[id].alias("_id")), "_row"))
     stays = copies.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_row"))
     dropped = copies.select("_row").join(stays, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(*df.columns)
+    return rows.join(dropped, "_row", "left_anti").select("_doc.*")

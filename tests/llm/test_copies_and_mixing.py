@@ -29,6 +29,35 @@ def test_a_very_frequent_text_is_cut_into_pieces(spark):
     assert list(map(tuple, hot)) == [(0, 1000)] and marked.where("kept").count() == 2001
 
 
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_repeats_of_one_row_spread_over_tasks(spark, keep):
+    df = spark.range(6000).selectExpr("IF(id % 3 = 0, id, 7) AS doc_id", "IF(id % 3 = 0, 't' || id, 'Same') AS text").unionByName(
+        spark.createDataFrame([(None, "same"), (9, "same"), (9, "SAME")], "doc_id long, text string"))
+    marked = exact_dedup.mark_exact_duplicates(df, keep=keep)
+    same = marked.where("lower(text) = 'same'")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, False)  # tasks of so few rows would be joined into one
+    tasks = same.groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.unset(coalesce)
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 2500
+    assert [tuple(r) for r in same.select("keep_id", "group_size").distinct().collect()] == [(7 if keep == "smallest" else 9, 4003)]
+    assert same.where("kept").count() == 1 and marked.where("kept").count() == 2001
+
+
+def test_copies_equal_brute_force(spark):
+    draw = random.Random(11)
+    rows = [(draw.choice([None, *range(60)]), draw.choice([None, "", "a", "A", "b ", "É", "é", "long" * 40, "LONG" * 40 + "x"])) for _ in range(300)]
+    found = exact_dedup.mark_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), keep="largest").collect()
+    low = lambda text: (text or "").translate({c: c + 32 for c in range(65, 91)})
+    groups = {}
+    for doc, text in rows:
+        groups.setdefault(low(text), []).append(doc)
+    for r in found:
+        group = groups[low(r["text"])]
+        assert (r["keep_id"], r["group_size"]) == (max(d for d in group if d is not None), len(group))
+    assert sorted(low(r["text"]) for r in found if r["kept"]) == sorted(groups)
+
+
 def test_only_ascii_letters_change(spark):
     codes = [chr(c) for c in range(1, 0x3000)]
     rows = spark.createDataFrame([(c,) for c in codes], "c string").select("c", ascii_lower(F.col("c")).alias("low")).collect()
@@ -68,7 +97,7 @@ def test_one_row_of_each_group_stays_whatever_its_identifier(spark):
     word = lambda n: " ".join(f"{n}w{i}" for i in range(200))
     rows = [(None, word(1)), (None, word(2)), (5, word(3)), (5, word(3)), (5, word(4)), (7, word(3)), (None, word(3)), (None, None),
             (9, ""), (None, word(5)), (None, word(5))]
-    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("an extra column"))
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_row", F.lit("an extra column"))
     left = simhash.drop_near_copies(df)
     assert left.columns == df.columns
     assert sorted((r["doc_id"] or 0, (r["text"] or "")[:3]) for r in left.collect()) == [
@@ -131,29 +160,40 @@ def test_mix_of_an_empty_table_and_of_empty_texts(spark):
     df = spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id long, text string, source string")
     assert {tuple(r) for r in mixing.mix_documents(df).collect()} == {(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0)}
     assert mixing.mix_documents(df.limit(0)).count() == 0
-    assert mixing.repeat_documents(df).count() == 2
-
-
-def test_documents_repeat_as_the_mix_takes_them(spark):
-    rows = [(n, "word " * 50, "big" if n % 10 else "a small one") for n in range(400)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    repeated = mixing.repeat_documents(df)
-    copies = {r["doc_id"]: r["count"] for r in repeated.groupBy("doc_id").count().collect()}
-    assert repeated.columns == df.columns and all(copies[n] == 3 for n in range(0, 400, 10))
-    assert abs(sum(copies.values()) - 400) < 40
-
-
-def test_repeated_documents_meet_the_targets_despite_a_very_long_one(spark):
-    rows = [(n, " some  words\there" * (n % 7), "abc"[n % 3]) for n in range(300)]
-    rows += [(300, "long " * 9000, "b"), (301, "long " * 5000, None), (None, "no number", "a"), (302, "three more words", None)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    repeated = mixing.repeat_documents(df).toPandas()
-    sizes = {s: sum(len(r[1].split()) for r in rows if r[2] == s) for s in ("a", "b", "c", None)}
+    assert mixing.mixed_documents(df).count() == 2 and mixing.mixed_blocks(df).count() == 0
+
+
+def _mixed_rows():
+    rows = [(n, " some  words\there" * (n % 7) + f" end{n}", "abc"[n % 3]) for n in range(300)]
+    return rows + [(300, "long " * 9000, "b"), (301, "long " * 5000, None), (None, "no number", "a"), (7, "three more words", None),
+                   (302, None, "c"), (303, " ", "c")]
+
+
+def test_blocks_hold_what_the_mix_takes(spark):
+    rows = _mixed_rows()
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("shard", F.lit("an extra column"))
+    blocks = mixing.mixed_blocks(df).toPandas()
+    assert (blocks.text.str.split().str.len() == blocks.words).all()
+    filled = blocks.groupby(["shard", "position"]).words.sum()
+    assert filled.max() == mixing.BLOCK_WORDS and (filled < mixing.BLOCK_WORDS).sum() <= 4 * 4  # one for each source and pass
+    assert sorted(set(blocks.shard)) == list(range(blocks.shard.max() + 1))
+    taken = mixing.mix_documents(df).where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken")).toPandas()
+    assert taken.set_index("doc_id").taken.to_dict().items() >= blocks.dropna().groupby("doc_id").words.sum().to_dict().items()
+
+
+def test_mixed_documents_meet_the_targets(spark):
+    rows = _mixed_rows()
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("_size", F.lit("an extra column"))
+    mixed = mixing.mixed_documents(df)
+    assert mixed.columns == df.columns
+    mixed = mixed.toPandas()
+    sizes = {s: sum(len((r[1] or "").split()) for r in rows if r[2] == s) for s in ("a", "b", "c", None)}
     for source, target in _targets(sizes).items():
-        own = repeated[repeated.source.isna() if source is None else repeated.source == source]
-        assert abs(own.text.str.split().str.len().sum() - target) <= 1
-    texts = {r[0]: r[1] for r in rows if r[0] is not None}
-    assert all(texts[i].startswith(t) for i, t in zip(repeated.doc_id, repeated.text) if i == i)
+        own = mixed[mixed.source.isna() if source is None else mixed.source == source]
+        assert abs(own.text.fillna("").str.split().str.len().sum() - target) <= 1
+    texts = {(r[0], r[2]): r[1] for r in rows if r[0] is not None}
+    assert all(t in texts[i, s] for i, s, t in zip(mixed.doc_id, mixed.source, mixed.text) if i == i and t is not None)
+    assert len(mixed[mixed.doc_id.isin([302, 303])]) == 2
 
 
 def test_nearest_lattice_points():
