@@ -35,8 +35,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix by source weight takes them; at most one of each source is cut."""
-    return mixing.repeat_documents(docs).withColumn("n_chars", F.least("n_chars", F.length("text").cast("long")))
+    """Documents, whole or in part, as often as the blocks drawn by source weight hold them; ``n_chars``, if present, follows."""
+    mixed = mixing.mixed_documents(docs)
+    return mixed.withColumn("n_chars", F.least("n_chars", F.length("text").cast("long"))) if "n_chars" in docs.columns else mixed
 
 
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
