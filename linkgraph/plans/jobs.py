@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgraph.plans.graph import EDGE_TABLES, VERTEX_TABLES, new_workspace
+from linkgraph.plans.graph import EDGE_TABLES, ROOT_INSTITUTION_KEY, VERTEX_TABLES, new_workspace
 from linkgraph.plans.persons import PERSON_COLUMNS
 from linkgraph.plans.staging import STAGED_TABLES
 from linkgraph.plans.workspace import Workspace
@@ -25,13 +25,13 @@ from linkgraph.sources.files import source_fingerprint
 _WORKSPACES: dict[tuple, Workspace] = {}
 
 
-def workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The application's workspace for ``source_dir`` (created on first use)."""
+def workspace(spark: SparkSession, source_dir: str, **params) -> Workspace:
+    """The application's workspace for ``source_dir`` and ``params`` (created on first use)."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"),
-           source_fingerprint(spark, source_dir))
+           source_fingerprint(spark, source_dir), *sorted(params.items()))
     ws = _WORKSPACES.get(key)
     if ws is None:
-        ws = new_workspace(spark, source_dir)
+        ws = new_workspace(spark, source_dir, **params)
         _WORKSPACES[key] = ws
     return ws
 
@@ -88,9 +88,13 @@ def vehicle_fine_edges(spark: SparkSession, source_dir: str) -> DataFrame:
                    ["pessoa_multa", "veiculo_multa", "pessoa_veiculo", "empresa_veiculo", "empresa_multa"])
 
 
-def case_link_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Person-party, party-case, case-office and office-root edges, tagged with their table."""
-    return _tagged(workspace(spark, source_dir),
+def case_link_edges(spark: SparkSession, source_dir: str, root_key: str = ROOT_INSTITUTION_KEY) -> DataFrame:
+    """Person-party, party-case, case-office and office-root edges, tagged with their table.
+
+    ``root_key`` is the company ID of the institution that all offices belong to.
+    """
+    params = {} if root_key == ROOT_INSTITUTION_KEY else {"root_key": root_key}
+    return _tagged(workspace(spark, source_dir, **params),
                    ["pessoa_personagem", "personagem_documento", "documento_orgao", "orgao_raiz"])
 
 

@@ -60,6 +60,14 @@ def test_components_after_a_load_equal_a_full_run(spark, data_dir):
     assert_same_rows(graph_jobs.components_after_load(spark, source).toPandas(), graph_jobs.graph_components(spark, source).toPandas())
 
 
+def test_offices_belong_to_the_institution_asked_for(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    company = jobs.company_vertices(spark, source).orderBy("num_cnpj").first()
+    roots = jobs.case_link_edges(spark, source, root_key=company["num_cnpj"]).where("edge_table = 'orgao_raiz'")
+    usual = jobs.case_link_edges(spark, source).where("edge_table = 'orgao_raiz'")
+    assert {r["dst"] for r in roots.collect()} == {company["uuid"]} != {r["dst"] for r in usual.collect()}
+
+
 def test_a_loop_that_does_not_converge_raises(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "start long, end long")
     with pytest.raises(RuntimeError, match="did not converge"):
