@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,6 +79,31 @@ def stream_fine_counts(spark: SparkSession, source_dir: str, files_per_batch: in
         F.max_by("fines", "_batch").alias("fines")).select("cd_org_aut", "day", "fines")
 
 
+def stream_point_alerts(spark: SparkSession, source_dir: str, limit: int = 20, files_per_batch: int = 100) -> DataFrame:
+    """Offenders whose offence points within 365 days reach ``limit``, and the first day on which they do.
+
+    The stream keeps points and notices per offender and day, so a late fine changes
+    the day that it belongs to and every total after it.  A notice counts once.
+    """
+    use_rocksdb_state(spark)
+    log = stream_path(spark, source_dir, "offence_points_log")
+    stream = read_stream(spark, source_dir, "fines", max_files_per_trigger=files_per_batch).where(
+        ~F.col("cd_org_aut").eqNullSafe("CD_ORG_AUT") & F.col("dt_inf").isNotNull() & (F.col("ident2") != ""))
+    daily = stream.dropDuplicates(["autoinfra"]).groupBy("ident2", F.to_date("dt_inf").alias("day")).agg(
+        F.sum(F.coalesce(F.col("pto_inf_tab").try_cast("int"), F.lit(0))).alias("points"), F.count(F.lit(1)).alias("notices"))
+    _run(daily.writeStream.outputMode("update").foreachBatch(_log_writer(log)),
+         stream_path(spark, source_dir, "offence_points_checkpoint"))
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], "ident2 string, reached_on date, points bigint, notices bigint")
+    days = spark.read.parquet(log).groupBy("ident2", "day").agg(
+        F.max_by("points", "_batch").alias("points"), F.max_by("notices", "_batch").alias("notices"))
+    year = Window.partitionBy("ident2").orderBy(F.unix_date("day")).rangeBetween(-364, 0)
+    totals = days.select("ident2", F.col("day").alias("reached_on"), F.sum("points").over(year).alias("points"),
+                         F.sum("notices").over(year).alias("notices"))
+    first = F.min(F.struct("reached_on", "points", "notices")).alias("first")
+    return totals.where(F.col("points") >= limit).groupBy("ident2").agg(first).select("ident2", "first.*")
+
+
 def stream_latest_civil_cards(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Per card number, the latest-issued civil rows, upserted as cards stream in."""
     log = stream_path(spark, source_dir, "latest_cards_log")

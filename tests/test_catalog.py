@@ -1,6 +1,8 @@
 import uuid
 
-from linkgraph.plans import catalog, jobs
+from linkgraph.operators.export import read_csv_table
+from linkgraph.plans import catalog, jobs, release
+from linkgraph.plans.graph import EDGE_TABLES, VERTEX_TABLES
 from linkgraph.sources import RAW_SCHEMAS, read_table
 from linkgraph.sources.tables import REPEATS, with_content_ids
 
@@ -54,3 +56,18 @@ def test_files_in_nested_folders_are_read(spark, data_dir, tmp_path):
     for part in ("a", "b/c"):
         partners.write.parquet(f"{tmp_path}/partners.parquet/{part}")
     assert read_table(spark, str(tmp_path), "partners", with_row_id=True).select("_rid").distinct().count() == 2 * partners.count()
+
+
+def test_a_release_from_views_replaces_the_one_before(spark, data_dir, tmp_path):
+    source, raw = f"{data_dir}/sf0.001", f"release_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {raw} LOCATION '{tmp_path / raw}'")
+    for name in RAW_SCHEMAS:
+        spark.sql(f"CREATE VIEW {raw}.{name} AS SELECT * FROM parquet.`{source}/{name}.parquet`")
+    spark.range(9).write.csv(f"{tmp_path}/out/nodes/empresa/data")  # left by an earlier run
+    tables = {r["table_name"]: r for r in release.warehouse_graph_release(spark, raw, 1, str(tmp_path / "out")).collect()}
+    assert all(r["files"] <= 1 for r in tables.values())
+    for name, r in tables.items():
+        assert read_csv_table(spark, f"{tmp_path}/out/{r['kind']}/{name}").count() == r["rows"], name
+        assert r["kind"] == "nodes" or name == "vinculo_trabalhista" or r["ids"] == r["rows"], name
+    assert len(tables) == len(VERTEX_TABLES) + len(EDGE_TABLES) + 3
+    assert tables["socio"]["rows"] == jobs.partner_edges(spark, source).where("label = 'SOCIO'").count()
