@@ -1,10 +1,11 @@
 """Near-duplicate vectors by lattice hashing.
 
 Random projections send each vector to points in eight dimensions, which are
-decoded to the nearest point of the E8 lattice; two such points name a cell.  A
-vector is listed in its own cell and in the nearest neighbouring cells, in
-several tables with projections of their own.  Vectors that share a cell are
-compared by cosine.
+decoded to the nearest point of the E8 lattice; two or more such points name a
+cell.  A vector is listed in its own cell and in the nearest neighbouring cells,
+in several tables with projections of their own.  Vectors that share a cell are
+compared by cosine.  A larger table gets more points to a cell, so that unrelated
+vectors do not meet more often, and more tables, so that close ones still do.
 
 Vectors linked in this way form groups, and every link lies inside a group.  A
 second pass over the groups compares all their vectors with each other, which
@@ -15,6 +16,7 @@ fit in one task.  Equal vectors are merged first and counted by weight.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, product
 
@@ -30,6 +32,8 @@ from linkgraph.sources.shipping import ship_package
 LEAST_COSINE = 0.95
 #: More tables or probes find more pairs; a larger scale makes cells smaller.
 TABLES, PROBES, SCALE = 8, 4, 0.7
+#: Up to so many vectors two points name a cell; each further one serves for so many times more.
+FEW_VECTORS, GROWTH = 20_000, 700
 #: Most vectors on one side of a tile, and about how many rows one call of the comparison gets.
 TILE, BUNDLE = 1024, 8192
 
@@ -64,18 +68,28 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def cells(units: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Hashes of the cells in which each row is listed: its own and its neighbours, in every table."""
+def points_per_cell(vectors: int) -> int:
+    """How many lattice points name a cell in a table of so many vectors."""
+    return 2 + max(0, math.ceil(math.log(max(vectors, 1) / FEW_VECTORS, GROWTH)))
+
+
+def cells(units: np.ndarray, blocks: int = 2, seed: int = 0) -> np.ndarray:
+    """Hashes of the cells in which each row is listed: its own and its neighbours, in every table.
+
+    ``blocks`` lattice points name a cell.  Each one beyond two comes with half as
+    many tables again: two vectors with a cosine of 0.955 then share a cell in at
+    least 98 % of all cases for up to four.
+    """
     listed = []
-    for table in range(TABLES):
+    for table in range(round(TABLES * 1.5**(blocks - 2))):
         rng = np.random.default_rng([seed, table, units.shape[1]])
-        factors = rng.integers(1, 2**62, 16) * 2 + 1
-        points = (units @ rng.normal(0, SCALE, (units.shape[1], 16))).reshape(-1, 8)
+        factors = rng.integers(1, 2**62, 8 * blocks) * 2 + 1
+        points = (units @ rng.normal(0, SCALE, (units.shape[1], 8 * blocks))).reshape(-1, 8)
         home = nearest_e8(points)
         near = np.argpartition(-((points - home) @ STEPS.T), PROBES, axis=1)[:, :PROBES]
-        own = ((home.reshape(-1, 16) * 2).astype(np.int64) * factors).sum(axis=1) + rng.integers(2**62)
-        steps = (STEPS[near].reshape(-1, 2, PROBES, 8) * 2).astype(np.int64)
-        moved = [(steps[:, half] * factors[8 * half:8 * half + 8]).sum(axis=2) + own[:, None] for half in (0, 1)]
+        own = ((home.reshape(-1, 8 * blocks) * 2).astype(np.int64) * factors).sum(axis=1) + rng.integers(2**62)
+        steps = (STEPS[near].reshape(-1, blocks, PROBES, 8) * 2).astype(np.int64)
+        moved = [(steps[:, at] * factors[8 * at:8 * at + 8]).sum(axis=2) + own[:, None] for at in range(blocks)]
         listed += [own[:, None], *moved]
     return np.hstack(listed)
 
@@ -158,18 +172,21 @@ def vector_groups(df: DataFrame, id: str = "vec_id", vector: str = "embedding",
     classes = scratch.save(rows.where("_valid").groupBy("vector").agg(
         F.min("_id").alias("first"), F.count(F.lit(1)).alias("weight")).withColumn("id", F.monotonically_increasing_id()))
 
+    blocks = points_per_cell(classes.count())
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch.column(0).to_numpy(), batch.column(1)
             lengths = pa.compute.list_value_length(vectors).to_numpy()
             for length in np.unique(lengths):
                 own = np.flatnonzero(lengths == length)
-                found = cells(unit_rows(vectors.take(pa.array(own)).flatten().to_numpy().reshape(len(own), -1)))
+                found = np.sort(cells(unit_rows(vectors.take(pa.array(own)).flatten().to_numpy().reshape(len(own), -1)), blocks))
+                once = np.diff(found, axis=1, prepend=found[:, :1] - 1) != 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.ravel()), pa.array(np.repeat(ids[own], found.shape[1]))], names=["group", "id"])
+                    [pa.array(found[once]), pa.array(np.repeat(ids[own], once.sum(axis=1)))], names=["group", "id"])
 
     vectors = classes.select("id", "vector", "weight")
-    in_cells = scratch.save(classes.select("id", "vector").mapInArrow(listed, "group long, id long").distinct())
+    in_cells = scratch.save(classes.select("id", "vector").mapInArrow(listed, "group long, id long"))
     close = links_in_groups(in_cells, vectors, least_cosine)
     groups = scratch.save(component_labels(close.select(F.col("id").alias("a"), F.col("near").alias("b"))))
     links = (links_in_groups(groups.select(F.col("component").alias("group"), "id"), vectors, least_cosine)

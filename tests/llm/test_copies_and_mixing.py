@@ -225,3 +225,27 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     for i in range(len(vectors), len(vectors) + len(odd)):
         assert (rows[i]["n_links"], rows[i]["component_id"], rows[i]["kept"]) == (0, i, True)
     assert vector_dedup.vector_groups(df.limit(0)).count() == 0
+
+
+def _unit(rows):
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def test_unrelated_vectors_do_not_meet_more_often_in_a_larger_table():
+    met = {}
+    for n in (20_000, 80_000):
+        units = _unit(np.random.default_rng(n).normal(size=(n, 64)))
+        _, listed = np.unique(vector_dedup.cells(units, vector_dedup.points_per_cell(n)), return_counts=True)
+        met[n] = (listed * (listed - 1)).sum() / n
+    assert met[80_000] <= met[20_000] < 5
+
+
+@pytest.mark.parametrize("blocks", [2, 3, 4])
+def test_close_vectors_share_a_cell_however_many_points_name_it(blocks):
+    rng = np.random.default_rng(blocks)
+    a = _unit(rng.normal(size=(1500, 64)))
+    away = rng.normal(size=a.shape)
+    away = _unit(away - (away * a).sum(axis=1, keepdims=True) * a)
+    near = 0.955 * a + (1 - 0.955**2)**0.5 * away
+    first, second = (np.sort(vector_dedup.cells(units, blocks)) for units in (a, near))
+    assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(first, second)]) > 0.97
