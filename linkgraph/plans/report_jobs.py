@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgraph.functions import content_id, drop_header_rows, fill_blank, not_blank, person_key
+from linkgraph.functions import drop_header_rows, fill_blank, not_blank, person_key
 from linkgraph.operators.intervals import overlap_counts
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.persons import REASON_BY_ATTRIBUTES, REASON_BY_ID
@@ -163,14 +163,11 @@ def overlapping_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     jobs = (read_table(spark, source_dir, "employments")
             .where(F.col("cpf").isNotNull() & F.col("dt_inicio").isNotNull())
             .select("cpf", "cnpj", "dt_inicio", "dt_fim").distinct())
-    jobs = jobs.withColumn("jid", content_id(jobs, ["cpf", "cnpj", "dt_inicio", "dt_fim"], mode="safe"))
-    every = overlap_counts(jobs, ["cpf"], "dt_inicio", "dt_fim", "jid").withColumnRenamed("overlaps", "all")
-    same = overlap_counts(jobs, ["cpf", "cnpj"], "dt_inicio", "dt_fim", "jid").withColumnRenamed("overlaps", "same")
-    per = jobs.join(every, "jid").join(same, "jid").withColumn("other", F.col("all") - F.col("same"))
-    return (per.groupBy("cpf")
-            .agg((F.sum("other") / 2).cast("long").alias("pairs"),
-                 F.countDistinct(F.when(F.col("other") > 0, F.col("cnpj"))).alias("companies"))
-            .where(F.col("pairs") > 0))
+    company = ["cpf", "cnpj"]
+    every = overlap_counts(jobs, ["cpf"], "dt_inicio", "dt_fim", company).withColumnRenamed("overlaps", "all")
+    same = overlap_counts(jobs, company, "dt_inicio", "dt_fim", company).withColumnRenamed("overlaps", "same")
+    per = every.join(same, company).withColumn("other", F.col("all") - F.col("same")).where("other > 0")
+    return per.groupBy("cpf").agg((F.sum("other") / 2).cast("long").alias("pairs"), F.count(F.lit(1)).alias("companies"))
 
 
 def employer_headcount(spark: SparkSession, source_dir: str, first_year: int = 1990,

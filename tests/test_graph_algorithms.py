@@ -163,3 +163,13 @@ def test_one_key_with_many_intervals(spark):
     start, end = i * 7919 % 9000, i * 7919 % 9000 + i % 50
     expected = np.searchsorted(np.sort(start), end, side="right") - np.searchsorted(np.sort(end), start) - 1
     assert got.overlaps.tolist() == expected.tolist()
+
+
+def test_overlaps_of_intervals_that_share_their_id_columns_add_up_for_small_and_large_keys(spark):
+    rows = [("k", "a", 1, 9), ("k", "a", 2, 3), ("k", "b", 3, 4), ("j", "a", 1, 1), ("j", "b", 2, None)]
+    df = spark.createDataFrame(rows, "key string, part string, s int, e int").select(
+        "key", "part", *[(F.lit("2000-01-01").cast("timestamp_ntz") + F.make_dt_interval(c)).alias(c) for c in ("s", "e")])
+    for many in (100, 3, 2):  # a key with more intervals than this is spread over tasks
+        got = overlap_counts(df, ["key"], "s", "e", ["key", "part"], many=many)
+        assert {(r.key, r.part): r.overlaps for r in got.collect()} == {
+            ("k", "a"): 4, ("k", "b"): 2, ("j", "a"): 0, ("j", "b"): 0}
