@@ -173,3 +173,9 @@ def test_overlaps_of_intervals_that_share_their_id_columns_add_up_for_small_and_
         got = overlap_counts(df, ["key"], "s", "e", ["key", "part"], many=many)
         assert {(r.key, r.part): r.overlaps for r in got.collect()} == {
             ("k", "a"): 4, ("k", "b"): 2, ("j", "a"): 0, ("j", "b"): 0}
+
+
+def test_reach_takes_integer_ids_as_they_are(spark):
+    pairs = I.undirected_pairs(None, spark.createDataFrame([(1, 2), (3, 2), (2, 4)], "src long, dst long"))
+    got = I.reach_within(spark.createDataFrame([(1,), (3,)], "id long"), pairs, 2)
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 1), (2, 1, 2), (3, 0, 1), (4, 2, 2)]
