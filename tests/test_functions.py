@@ -2,7 +2,8 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from linkgraph.functions import content_id, fill_blank, fold_upper, pad_key, person_key, plausible_birth
+from linkgraph.functions import (content_id, fill_blank, fold_upper, packed_id, pad_key, person_key,
+                                 plausible_birth, unpacked_id)
 
 
 def _sha(text: str) -> str:
@@ -52,3 +53,11 @@ def test_plausible_birth_excludes_both_limits(spark):
 def test_fill_blank_only_replaces_exact_empty(spark):
     df = spark.createDataFrame([("", "X"), (None, "X"), ("  ", "X"), ("A", "X")], "n string, f string")
     assert [r[0] for r in df.select(fill_blank(F.col("n"), F.col("f"))).collect()] == ["X", None, "  ", "A"]
+
+
+def test_packed_ids_come_back_as_they_were_and_halve_digests(spark):
+    ids = ["0a" * 20, "0A" * 20, "abc", "", "ação", "12", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id(F.col("id")))
+    rows = df.select("id", unpacked_id(F.col("packed")).alias("back"), F.octet_length("packed").alias("n")).collect()
+    assert [r.back for r in rows] == ids
+    assert [r.n for r in rows] == [21, 41, 4, 1, 7, 2, None]
