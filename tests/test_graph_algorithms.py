@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from linkgraph.operators import graph as G
 from linkgraph.operators import iterative as I
 from linkgraph.operators.intervals import overlap_counts
 from linkgraph.plans import graph_jobs
@@ -179,3 +180,11 @@ def test_reach_takes_integer_ids_as_they_are(spark):
     pairs = I.undirected_pairs(None, spark.createDataFrame([(1, 2), (3, 2), (2, 4)], "src long, dst long"))
     got = I.reach_within(spark.createDataFrame([(1,), (3,)], "id long"), pairs, 2)
     assert sorted(map(tuple, got.collect())) == [(1, 0, 1), (2, 1, 2), (3, 0, 1), (4, 2, 2)]
+
+
+def test_summary_deals_rows_out_before_it_groups_ids(spark):
+    rows = [("edge", i, None, None, "R", "t") for i in ("a", "a", "b", None)] + [("vertex", "a", None, None, "V", "v")]
+    summary = G.graph_summary(spark.createDataFrame(rows, G.GRAPH_SCHEMA))
+    assert {tuple(r) for r in summary.collect()} == {("edge", "t", "R", 4, 2), ("vertex", "v", "V", 1, 1)}
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("RepartitionByExpression [_digest")  # a plan lists its last step first
