@@ -68,3 +68,12 @@ def test_matches_direct_band_join_on_skewed_random_people(spark):
     got_rows = candidate_parents(spark.createDataFrame(children, SCHEMA_C), spark.createDataFrame(parents, SCHEMA_P))
     assert got_rows.count() == sum(1 for c, p, _ in raw if per_child[c] <= 5)
     assert got_rows.where(F.col("child_id").isNull()).count() == 0
+
+
+def test_children_meet_only_the_days_on_which_candidates_were_born(spark):
+    # Leap-day bands open together with those of the day before and may close after them.
+    parents = [("EVA", dt.datetime(1960, 2, 28), "m1", "p1"), ("EVA", dt.datetime(1960, 2, 29), "m2", "p2")]
+    children = [("EVA", dt.datetime(1980, 2, 29), "c", "r1"), ("EVA", dt.datetime(1973, 2, 28), "d", "r2")]
+    assert _pairs(spark, children, parents, max_years=20) == {("c", "m2"), ("d", "m1"), ("d", "m2")}
+    found = candidate_parents(spark.createDataFrame(children, SCHEMA_C), spark.createDataFrame(parents, SCHEMA_P))
+    assert "year(" not in found._jdf.queryExecution().optimizedPlan().toString()
