@@ -1,6 +1,6 @@
 """Incremental maintenance: keyed upserts instead of full rebuilds.
 
-Staged rows are kept in buckets by key, and an upsert rewrites only the buckets
+Staged rows are kept in buckets by key, and an upsert replaces only the buckets
 in which a row is new or replaced.  The pointer file ``CURRENT`` names the folders
 that make up the table.  An upsert writes new folders first and moves the pointer
 last, so an interrupted one leaves the previous state in place.  Merged persons are
@@ -20,10 +20,14 @@ from linkgraph.functions import content_id, fold_upper, keep_source_rows, pad_ke
 from linkgraph.operators.resolve import latest_per_key
 from linkgraph.plans.persons import PERSON_COLUMNS, merge_persons
 from linkgraph.sources import new_run_dir, read_table
-from linkgraph.sources.files import path_exists, read_text, write_text
+from linkgraph.sources.files import delete_folder, path_exists, read_text, write_text
 from linkgraph.sources.scratch import ScratchTables
 
 
+#: Parts into which a bucket is dealt out while it is merged, and so the most files that it has.
+SLICES = 8
+
+
 class BucketedTable:
     """A Parquet table with one row per key, kept in buckets by a hash of the key.
 
@@ -57,33 +61,43 @@ class BucketedTable:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _first(self, df: DataFrame) -> DataFrame:
-        """The smallest row of each key, by a partial aggregate."""
+    def _merged(self, present: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The smallest row of each key, its bucket, and whether it differs from the row held ``present``.
+
+        Rows are dealt out by bucket, in slices, and stay there until they are written.
+        """
+        columns = arrived.columns
         ranked = [c for name in self.order for c in (F.col(name).isNull(), F.col(name))]
-        rest = [c for c in df.columns if c not in (self.key, *self.order)]
+        rest = [c for c in columns if c not in (self.key, *self.order)]
         row = F.struct(*[c.alias(f"_{n}") for n, c in enumerate(ranked)], *rest)
-        at = {name: f"_r._{2 * n + 1}" for n, name in enumerate(self.order)}
-        return df.groupBy(self.key).agg(F.min(row).alias("_r")).select(
-            *[F.col(c) if c == self.key else F.col(at.get(c, f"_r.{c}")).alias(c) for c in df.columns])
+        at = {name: f"_row._{2 * n + 1}" for n, name in enumerate(self.order)}
+        place = [self._bucket().alias("_bucket"), F.pmod(F.xxhash64(F.lit("slice"), self.key), F.lit(SLICES)).alias("_slice")]
+        both = present.withColumn("_held", F.lit(True)).unionByName(arrived.withColumn("_held", F.lit(False)))
+        return (both.select("*", *place).repartition("_bucket", "_slice").groupBy("_bucket", "_slice", self.key)
+                .agg(F.min(row).alias("_row"), F.min(F.when(F.col("_held"), row)).alias("_was"))
+                .select(*[F.col(c) if c == self.key else F.col(at.get(c, f"_row.{c}")).alias(c) for c in columns],
+                        (~F.col("_row").eqNullSafe(F.col("_was"))).alias("_changed"), "_bucket"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
     def upsert(self, batch: DataFrame) -> int:
-        """Merge a batch into the table; returns how many buckets were rewritten."""
+        """Merge a batch into the table; returns how many buckets were replaced."""
         held = self.folders()
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
         run = uuid.uuid4().hex
-        scratch = f"{self.root}/batches/{run}"
-        self._first(batch).withColumn("_bucket", bucket).write.parquet(scratch)
-        arrived = self.spark.read.parquet(scratch)
-        in_batch = [r["_bucket"] for r in arrived.select("_bucket").distinct().collect()]
+        scratch = ScratchTables(self.spark, "upsert-batch")
+        arrived = scratch.save(batch)
+        in_batch = [r[0] for r in arrived.select(self._bucket()).distinct().collect()]
+        if not in_batch:
+            return 0
         present = self._read([held[b] for b in in_batch if b in held], batch.schema)
-        now = present.select(self.key, F.struct(*[c for c in batch.columns if c != self.key]).alias("_held"))
-        merged = self._first(present.unionByName(arrived.drop("_bucket")))
-        changed = (merged.select(self.key, F.struct(*[c for c in batch.columns if c != self.key]).alias("_new"))
-                   .join(now, self.key, "left").where(~F.col("_new").eqNullSafe(F.col("_held"))))
-        touched = [r[0] for r in changed.select(bucket).distinct().collect()]
+        self._merged(present, arrived).write.partitionBy("_bucket").parquet(f"{self.root}/{run}", compression="zstd")
+        scratch.release(arrived)
+        written = self.spark.read.parquet(f"{self.root}/{run}")
+        touched = [r[0] for r in written.where("_changed").select("_bucket").distinct().collect()]
+        for b in set(in_batch) - set(touched):
+            delete_folder(self.spark, f"{self.root}/{run}/_bucket={b}")
         if touched:
-            (merged.withColumn("_bucket", bucket).where(F.col("_bucket").isin(touched)).hint("rebalance", "_bucket")
-             .write.partitionBy("_bucket").parquet(f"{self.root}/{run}"))
             held |= {b: f"{run}/_bucket={b}" for b in touched}
             write_text(self.spark, f"{self.root}/CURRENT", json.dumps({"buckets": self.buckets, "folders": held}))
         return len(touched)

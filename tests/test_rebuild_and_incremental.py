@@ -68,3 +68,15 @@ def test_upsert_is_idempotent_order_free_and_leaves_other_buckets(spark, sf001):
     after = tables[0].folders()
     assert sum(after[b] != before[b] for b in before) == 1
     assert tables[0].read(rows.schema).count() == first.count() + 1
+
+
+def test_upsert_moves_each_row_once(spark):
+    jobs = incremental.with_job_id(spark.sql(
+        "SELECT 'c' AS cnpj, CAST(id AS STRING) AS cpf, TIMESTAMP_NTZ'2001-01-01' AS dt_inicio, CAST(NULL AS TIMESTAMP_NTZ) AS dt_fim,"
+        " '1' AS vinc_ativo FROM range(50)"))
+    table = incremental.job_table(spark, tempfile.mkdtemp(prefix="upsert-"), buckets=4)
+    table.upsert(jobs.limit(20))
+    merged = table._merged(table.read(jobs.schema), jobs)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert merged.where("_changed").count() == 30 and table.upsert(jobs) == 4 and table.read(jobs.schema).count() == 50
+    assert table.upsert(jobs.limit(0)) == 0
