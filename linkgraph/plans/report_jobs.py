@@ -182,9 +182,18 @@ def employer_headcount(spark: SparkSession, source_dir: str, first_year: int = 1
     last = F.when(F.col("dt_fim").isNull(), F.lit(last_year)).when(
         F.col("dt_fim") >= year_end(ye), ye).otherwise(ye - 1)
     lo, hi = F.greatest(first, F.lit(first_year)), F.least(last, F.lit(last_year))
-    active = (jobs.select("cnpj", "cpf", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
-              .select("cnpj", "cpf", F.explode(F.sequence("lo", "hi")).alias("year")))
-    counts = active.groupBy("cnpj", "year").agg(F.countDistinct("cpf").alias("workers"))
+    active = jobs.select("cnpj", "cpf", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
+    # The years of a worker at a company are the bits of a few numbers: a job moves as one row, however long it lasted.
+    starts = range(first_year, last_year + 1, 32)
+    def bits(start):
+        a, b = F.greatest("lo", F.lit(start)) - start, F.least("hi", F.lit(min(start + 31, last_year))) - start
+        span = F.call_function("shiftleft", F.lit(2).cast("long"), b) - F.call_function("shiftleft", F.lit(1).cast("long"), a)
+        return F.bit_or(F.when(a <= b, span).otherwise(F.lit(0).cast("long"))).alias(f"from_{start}")
+    def years(start):
+        return F.filter(F.sequence(F.lit(start), F.lit(min(start + 31, last_year))), lambda y: F.getbit(f"from_{start}", y - start) == 1)
+    workers = active.groupBy("cnpj", "cpf").agg(*[bits(start) for start in starts])
+    counts = (workers.select("cnpj", F.explode(F.concat(*[years(start) for start in starts])).alias("year"))
+              .groupBy("cnpj", "year").agg(F.count(F.lit(1)).alias("workers")))
     names = read_table(spark, source_dir, "companies").select(F.col("num_cnpj").alias("cnpj"), "nome")
     return counts.join(names, "cnpj", "left").select("cnpj", F.col("year").cast("int"), "nome", "workers")
 
