@@ -76,22 +76,35 @@ def tokens(value: Column) -> Column:
     return F.filter(F.split(F.lower(value), r"\s+"), lambda t: t != "")
 
 
+def _counted(terms: Column) -> Column:
+    """Each distinct element of a sorted array with its number of occurrences as ``tf``."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(terms)), lambda i: (i == 1) | (F.get(terms, i - 1) != F.get(terms, i - 2)))
+    ends = F.concat(F.slice(starts, 2, F.size(terms)), F.array(F.size(terms) + 1))
+    return F.zip_with(starts, ends, lambda start, end: F.struct(
+        F.get(terms, start - 1)["field"].alias("field"), F.get(terms, start - 1)["term"].alias("term"),
+        (end - start).cast("long").alias("tf")))
+
+
+def _of_field(name: str, terms: Column) -> Column:
+    return F.transform(terms, lambda t: F.struct(F.lit(name).alias("field"), t.alias("term")))
+
+
 def postings(docs: DataFrame, spec: CollectionSpec) -> DataFrame:
-    """``(collection, field, term, uuid, tf)`` for one collection (repeated keys count once)."""
+    """``(collection, field, term, uuid, tf)`` for one collection (repeated keys count once).
+
+    Terms are counted within their document, so documents are moved once, to find
+    repeated keys, and postings not at all.
+    """
     d = one_per_key(docs, spec.key, [c for c in docs.columns if c != spec.key])
-    parts = []
-    for f in spec.text:
-        parts.append(d.select(F.lit(f).alias("field"), F.explode(tokens(F.col(f))).alias("term"),
-                              F.col(spec.key).alias("uuid")))
-    for f in spec.multi_text:
-        elems = d.select(F.col(spec.key).alias("uuid"), F.explode(F.col(f)).alias("_v"))
-        parts.append(elems.select(F.lit(f).alias("field"), F.explode(tokens(F.col("_v"))).alias("term"), "uuid"))
-    for f in spec.exact:
-        parts.append(d.where(F.col(f).isNotNull()).select(
-            F.lit(f).alias("field"), F.col(f).cast("string").alias("term"), F.col(spec.key).alias("uuid")))
-    return (reduce(DataFrame.unionByName, parts)
-            .groupBy("field", "term", "uuid").agg(F.count(F.lit(1)).alias("tf"))
-            .select(F.lit(spec.name).alias("collection"), "field", "term", "uuid", "tf"))
+    none = F.array().cast("array<string>")
+    values = {f: tokens(F.col(f)) for f in spec.text}
+    values |= {f: F.flatten(F.transform(f, lambda v: F.coalesce(tokens(v), none))) for f in spec.multi_text}
+    values |= {f: F.array_compact(F.array(F.col(f).cast("string"))) for f in spec.exact}
+    # Each field by itself: (field, term) pairs of all fields at once would sort longer arrays.
+    held = [_of_field(f, F.array_sort(F.coalesce(v, none))) for f, v in values.items()]
+    listed = d.select(F.col(spec.key).alias("uuid"), F.concat(*held).alias("_terms")).where(F.size("_terms") > 0)
+    return listed.select("uuid", F.inline(_counted(F.col("_terms")))).select(
+        F.lit(spec.name).alias("collection"), "field", "term", "uuid", "tf")
 
 
 def term_index(collections: Sequence[tuple[DataFrame, CollectionSpec]]) -> DataFrame:

@@ -178,3 +178,12 @@ def test_collections_are_written_whole_whatever_the_batch_size(spark, data_dir):
         rows = {r.collection: r for r in search_jobs.push_search_collections(spark, src, batch_size).collect()}
         assert set(rows) == {"veiculo", "documento", "empresa", "pessoa", "embarcacao"}
         assert all(r.committed for r in rows.values()) and rows["pessoa"].documents == people
+
+
+def test_postings_are_counted_where_their_document_lies(spark):
+    docs = spark.createDataFrame([("d1", "A b a", ["x y", None, "y"], "K"), ("d1", "A b a", ["x y", None, "y"], "K"), ("d2", None, None, None)],
+                                 "uuid string, t string, m array<string>, e string")
+    index = S.postings(docs, S.CollectionSpec("c", text=("t",), multi_text=("m",), exact=("e",)))
+    assert sorted((r.field, r.term, r.uuid, r.tf) for r in index.collect()) == [
+        ("e", "K", "d1", 1), ("m", "x", "d1", 1), ("m", "y", "d1", 2), ("t", "a", "d1", 2), ("t", "b", "d1", 1)]
+    assert index._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
