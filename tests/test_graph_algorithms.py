@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import hashlib
 import random
 
 import numpy as np
@@ -11,6 +12,7 @@ from linkgraph.operators import graph as G
 from linkgraph.operators import iterative as I
 from linkgraph.operators.intervals import overlap_counts
 from linkgraph.plans import graph_jobs
+from linkgraph.plans.graph import employment_edges
 
 
 def _graph(spark, sf001):
@@ -188,3 +190,11 @@ def test_summary_deals_rows_out_before_it_groups_ids(spark):
     assert {tuple(r) for r in summary.collect()} == {("edge", "t", "R", 4, 2), ("vertex", "v", "V", 1, 1)}
     plan = summary._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("RepartitionByExpression [_digest")  # a plan lists its last step first
+
+
+def test_jobs_need_no_id_to_become_edges(spark):
+    persons = spark.createDataFrame([("1", "p")], "num_cpf string, uuid string")
+    companies = spark.createDataFrame([("9", "c")], "num_cnpj string, uuid string")
+    jobs = spark.sql("SELECT '9' AS cnpj, '1' AS cpf, TIMESTAMP_NTZ'2001-02-03' AS dt_inicio, CAST(NULL AS TIMESTAMP_NTZ) AS dt_fim, 'S' AS vinc_ativo")
+    edge = employment_edges(persons, companies, jobs).first()
+    assert (edge["id"], edge["src"], edge["dst"]) == (hashlib.sha1(b"912001-02-03 00:00:00").hexdigest(), "p", "c")
