@@ -192,6 +192,16 @@ def test_summary_deals_rows_out_before_it_groups_ids(spark):
     assert plan.rindex("Aggregate") < plan.index("RepartitionByExpression [_digest")  # a plan lists its last step first
 
 
+def test_edges_are_moved_without_their_text_ids(spark):
+    nodes = spark.createDataFrame([("b",), ("a",), ("c",), ("d",), (None,)], "id string")
+    edges = spark.createDataFrame([("b", "a"), ("c", "x"), ("x", "d"), ("b", None), ("a", "b")], "src string, dst string")
+    idmap, seed = I.hashed_ids(nodes)
+    number = {r["id"]: r["n"] for r in idmap.collect()}
+    found = I.hashed_edges(edges, idmap, seed)
+    assert sorted(map(tuple, found.collect())) == sorted([(number["b"], number["a"]), (number["a"], number["b"])])
+    assert sorted(map(tuple, I.connected_components(nodes, edges).collect())) == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "d")]
+
+
 def test_jobs_need_no_id_to_become_edges(spark):
     persons = spark.createDataFrame([("1", "p")], "num_cpf string, uuid string")
     companies = spark.createDataFrame([("9", "c")], "num_cnpj string, uuid string")
