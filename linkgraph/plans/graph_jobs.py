@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import graph as G
 from linkgraph.operators import iterative as I
-from linkgraph.operators.components import update_components
+from linkgraph.operators.components import component_labels, update_components
 from linkgraph.plans.graph import EDGE_TABLES, VERTEX_TABLES
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.workspace import Workspace
 from linkgraph.sources import read_table
 
 KINSHIP_TABLES = ("pessoa_mae", "pessoa_pai")
+DATED_TABLES = ("socio", "vinculo_trabalhista")
 FLAG_ID_LABELS = ("Pessoa", "Empresa", "Veiculo", "Embarcacao")
 
 
@@ -102,16 +103,13 @@ def graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def components_after_load(spark: SparkSession, source_dir: str, since: str = "2020-01-01") -> DataFrame:
     """Connected components kept up to date: those without the stakes and jobs begun from ``since`` on, then with them."""
     ws = workspace(spark, source_dir)
-    g = assembled(ws)
-    nodes = G.vertex_ids(g)
-    late = reduce(DataFrame.unionByName, [
-        ws.table(name).where(F.col("dt_inicio") >= F.lit(since).cast("timestamp_ntz")).select("id") for name in ("socio", "vinculo_trabalhista")])
-    edges = g.where("element = 'edge'").select("id", "src", "dst")
-    before = I.connected_components(nodes, edges.join(late, "id", "left_anti"))
-    known = nodes.select("id").distinct()
-    pairs = (edges.join(late, "id", "left_semi").select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .join(known.withColumnRenamed("id", "a"), "a", "left_semi").join(known.withColumnRenamed("id", "b"), "b", "left_semi"))
-    return update_components(before, pairs, pairs)
+    idmap, seed = I.hashed_ids(G.vertex_ids(assembled(ws)))
+    begun = F.coalesce(F.col("dt_inicio") >= F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    dated = [ws.table(name) for name in DATED_TABLES]
+    early = [df.where(~begun) for df in dated] + [ws.table(name) for name in EDGE_TABLES if name not in DATED_TABLES]
+    before, added = (I.hashed_edges(reduce(DataFrame.unionByName, [df.select("src", "dst") for df in tables]), idmap, seed).toDF("a", "b")
+                     for tables in (early, [df.where(begun) for df in dated]))
+    return I.named_components(idmap, update_components(component_labels(before), added, added))
 
 
 def vertex_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
