@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions import fold_upper
 from linkgraph.plans.graph_jobs import entity_clusters
+from linkgraph.plans.graph import person_rows
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.workspace import Workspace
 from linkgraph.sources import read_table
@@ -66,7 +67,7 @@ def _case_members(ws: Workspace) -> DataFrame:
 
 
 def _taxpayers(ws: Workspace) -> DataFrame:
-    return ws.table("pessoa_fisica_base").where(F.col("num_cpf").isNotNull()).select(
+    return person_rows(ws).where(F.col("num_cpf").isNotNull()).select(
         "uuid", F.col("num_cpf").alias("cpf")).distinct()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from linkgraph.functions import drop_header_rows, fill_blank, not_blank, person_key
 from linkgraph.operators.intervals import overlap_counts
+from linkgraph.plans.graph import person_rows
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.persons import REASON_BY_ATTRIBUTES, REASON_BY_ID
 from linkgraph.plans.staging import lookups
@@ -17,7 +18,7 @@ from linkgraph.sources import RAW_SCHEMAS, read_table
 
 
 def _persons(spark, src):
-    return workspace(spark, src).table("pessoa_fisica_base")
+    return person_rows(workspace(spark, src))
 
 
 def _notices(spark, src) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkgraph.functions import content_id, drop_header_rows
 from linkgraph.operators.joins import bounded_broadcast
 from linkgraph.operators.resolve import latest_per_key
+from linkgraph.plans.graph import person_rows
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.staging import CIVIL_ID_COLUMNS, lookups
 from linkgraph.sources import RAW_SCHEMAS, read_stream, shared_root
@@ -145,7 +146,7 @@ def stream_watchlist_flags(spark: SparkSession, source_dir: str, files_per_batch
     entries = read_stream(spark, source_dir, "watchlist", max_files_per_trigger=files_per_batch).where(F.col("cpf").isNotNull()).select("cpf")
     _run(entries.dropDuplicates(["cpf"]).writeStream.foreachBatch(_log_writer(log)),
          stream_path(spark, source_dir, "watchlist_checkpoint"))
-    persons = ws.table("pessoa_fisica_base").select("uuid", "num_cpf")
+    persons = person_rows(ws).select("uuid", "num_cpf")
     if not path_exists(spark, log):
         return persons.withColumn("sensivel", F.lit(0))
     listed = spark.read.parquet(log).select(F.col("cpf").alias("_listed")).distinct()

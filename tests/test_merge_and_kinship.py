@@ -1,6 +1,8 @@
 import pytest
 
+from linkgraph.operators.export import fingerprint
 from linkgraph.plans import jobs, oracles
+from linkgraph.plans.graph import new_workspace, person_rows
 from tests.helpers import assert_same_rows, duck
 
 
@@ -23,3 +25,12 @@ def test_mother_edges_match_direct_band_join(spark, data_dir, sf):
     rows = got.toPandas()
     assert rows["id"].is_unique
     assert_same_rows(rows.drop(columns="id"), expected)
+
+
+def test_core_person_rows_equal_the_whole_table_without_its_other_columns(spark, data_dir):
+    ws = new_workspace(spark, f"{data_dir}/odd")
+    core = person_rows(ws)
+    assert "descr_logradouro" not in core.columns and not ws.done("staged_tax_registry") and not ws.done("pessoa_fisica_base")
+    whole = ws.table("pessoa_fisica_base")
+    assert fingerprint(core) == fingerprint(whole.select(core.columns))
+    assert set(person_rows(ws).columns) == set(whole.columns)
