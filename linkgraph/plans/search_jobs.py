@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgraph.operators import search as S
+from linkgraph.plans.graph import staged_rows
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.vessels import staged_vessels, vessel_rows
 from linkgraph.plans.workspace import Workspace
@@ -29,7 +30,7 @@ SEX_UNKNOWN = "Indisponivel"
 
 
 def vehicle_docs(ws: Workspace) -> DataFrame:
-    v = ws.table("staged_vehicles")
+    v = staged_rows(ws, "vehicles")
     descricao = F.concat(F.trim("marca_modelo"), F.lit(" "), F.trim("descricao_cor"), F.lit(" "),
                          F.col("fabric"), F.lit("/"), F.col("modelo"), F.lit(" "), F.col("placa"))
     return v.select("uuid", "proprietario", "placa", "renavam", "marca_modelo",
@@ -52,8 +53,8 @@ def case_docs(ws: Workspace) -> DataFrame:
 
 
 def company_docs(ws: Workspace) -> DataFrame:
-    companies = ws.table("staged_companies")
-    tax = ws.table("staged_tax_registry").select(F.col("num_cpf").alias("_cpf"), F.col("nome").alias("responsavel"))
+    companies = staged_rows(ws, "companies")
+    tax = staged_rows(ws, "tax_registry").select(F.col("num_cpf").alias("_cpf"), F.col("nome").alias("responsavel"))
     return (companies.join(tax, F.col("num_cpf_responsavel") == F.col("_cpf"))
             .select("uuid", "nome_fantasia", F.col("nome").alias("razao_social"), "responsavel",
                     F.col("num_cnpj").alias("cnpj"), F.col("num_cpf_responsavel").alias("cpf_responsavel"),
