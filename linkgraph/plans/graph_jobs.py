@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators import graph as G
 from linkgraph.operators import iterative as I
 from linkgraph.operators.components import component_labels, update_components
-from linkgraph.plans.graph import EDGE_TABLES, VERTEX_TABLES
+from linkgraph.plans.graph import EDGE_TABLES, VERTEX_TABLES, person_rows, staged_rows
 from linkgraph.plans.jobs import workspace
 from linkgraph.plans.workspace import Workspace
 from linkgraph.sources import read_table
@@ -185,13 +185,13 @@ def person_entity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cluster_records(ws: Workspace) -> DataFrame:
-    tax = ws.table("staged_tax_registry").select(F.concat(F.lit("tax:"), "num_cpf").alias("id"))
-    cards = ws.table("staged_civil_registry").select(F.concat(F.lit("card:"), "nu_rg").alias("id"))
+    tax = staged_rows(ws, "tax_registry").select(F.concat(F.lit("tax:"), "num_cpf").alias("id"))
+    cards = staged_rows(ws, "civil_registry").select(F.concat(F.lit("card:"), "nu_rg").alias("id"))
     people = read_table(ws.spark, ws.source_dir, "party_people").where(F.col("pesf_pess_dk").isNotNull())
     parties = people.select(F.concat(F.lit("party:"), F.col("pess_dk").cast("string")).alias("id"))
     records = tax.unionByName(cards).unionByName(parties).where(F.col("id").isNotNull()).distinct()
 
-    persons = ws.table("pessoa_fisica_base").select(
+    persons = person_rows(ws).select(
         "uuid", F.concat(F.lit("tax:"), "num_cpf").alias("t"), F.concat(F.lit("card:"), "num_rg").alias("c"))
     merge_links = persons.where(F.col("t").isNotNull() & F.col("c").isNotNull()).select(
         F.col("t").alias("src"), F.col("c").alias("dst"))
